@@ -159,9 +159,10 @@ def latest_parameters(weights: DataFrame, model_id: int | None = None) -> DataFr
         df = df.where(F.col("model_id") == model_id)
     else:
         keys = ["model_id"] + keys
-    return df.groupBy(*keys).agg(
-        F.max_by(F.col("weight").cast("double"), F.col("written_at")).alias("weight")
-    )
+    weight = F.col("weight").cast("double")
+    # Ties on written_at (never expected, but seen in dirty writes) go to
+    # the larger weight, so the choice does not depend on row order.
+    return df.groupBy(*keys).agg(F.max_by(weight, F.struct(F.col("written_at"), weight)).alias("weight"))
 
 
 @dataclass
@@ -187,10 +188,18 @@ class Model:
         return F.broadcast(df) if self.broadcast else df
 
     def kernel(self, layer: str) -> DataFrame:
-        return self._part(layer, "kernel").select("filter_index", "dim1", "dim2", "channel", "weight")
+        """Kernel rows of ``layer``. Rows with a null coordinate address no
+        input cell and are left out."""
+        part = self._part(layer, "kernel").where(F.col("filter_index").isNotNull() & F.col("dim1").isNotNull())
+        if self._is_conv(layer):
+            part = part.where(F.col("dim2").isNotNull() & F.col("channel").isNotNull())
+        return part.select("filter_index", "dim1", "dim2", "channel", "weight")
+
+    def _is_conv(self, layer: str) -> bool:
+        return any(isinstance(spec, Conv) and spec.name == layer for spec in self.architecture.layers)
 
     def bias(self, layer: str) -> DataFrame:
-        return self._part(layer, "bias").select("filter_index", "weight")
+        return self._part(layer, "bias").where(F.col("filter_index").isNotNull()).select("filter_index", "weight")
 
     def without_filters(self, layer: str, filters: list[int]) -> "Model":
         """The same model with whole filters of ``layer`` removed.

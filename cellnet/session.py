@@ -9,6 +9,7 @@ local tests and command-line runs do.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +55,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and intermediate tables"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for "
+                "checkpoints and intermediate tables"
+            )
+        # Local mode runs every executor in this process, so a private
+        # folder on this machine is shared by all of them.
+        root = tempfile.mkdtemp(prefix="cellnet-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
@@ -67,6 +77,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "cellnet", f"{name}-{uuid.uuid4().hex}")
 
 
+def store_root(spark: SparkSession, tables_dir: str) -> str:
+    """Stable folder for the tables a job keeps (image store, label table,
+    prediction table) when it runs against ``tables_dir``.
+
+    It lies below the checkpoint root, so reruns of a job find and replace
+    the tables of earlier runs.
+    """
+    name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
+    return os.path.join(checkpoint_root(spark), "cellnet-store", name)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")

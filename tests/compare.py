@@ -26,9 +26,17 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _hashable(x):
+    if isinstance(x, (list, tuple, np.ndarray)):
+        return tuple(float(v) if v is not None else None for v in x)
+    return x
+
+
 def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     df = df[columns].copy()
     for c in columns:
+        if df[c].dtype == object and len(df) and isinstance(df[c].dropna().iloc[0] if df[c].notna().any() else None, (list, tuple, np.ndarray)):
+            df[c] = df[c].map(_hashable)
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             s = df[c]
             if getattr(s.dt, "tz", None) is not None:
