@@ -154,3 +154,22 @@ def predictions(probs: DataFrame, ties: str = "all") -> DataFrame:
 def argmax_predict(spark: SparkSession, tables_dir: str, ties: str = "all") -> DataFrame:
     """Top class of every scored image, every tied class kept by default."""
     return predictions(forward_pass(spark, tables_dir), ties)
+
+
+def deep_forward_pass(spark: SparkSession, tables_dir: str, model_id: int = 6) -> DataFrame:
+    """Score every image of ``pixel_cells`` with an exported deep network
+    (three convolutions) in dense bias mode.
+
+    The parameters are the latest complete exports of the model. Images
+    are packed into arrays and scored by vectorised tasks; see
+    :mod:`cellnet.plans.vector_scoring`.
+    """
+    from cellnet.plans import ingest, vector_scoring
+
+    n = scoring_partitions(spark)
+    raw = tables.pixel_cells(spark, tables_dir)
+    params = ingest.exported_parameters(tables.model_exports(spark, tables_dir))
+    params = params.where(F.col("model_id") == model_id).drop("model_id")
+    model = Model(DEEP, params).prepared()
+    packed = vector_scoring.pack_cells(clean_cells(raw, n), stored_image_ids(raw, n))
+    return probabilities(vector_scoring.score_packed(packed, model))
