@@ -39,6 +39,8 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
@@ -52,11 +54,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session has none: intermediate tables must live on
     storage every executor can reach, never on one machine's disk.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
+        return root
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):

@@ -11,11 +11,21 @@ from cellnet.session import scratch_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet table exists at ``path``."""
+    """Whether a written Parquet table exists at ``path``: a completed
+    write (``_SUCCESS``) or, for tables written partition by partition,
+    at least one data partition."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    if not fs.exists(hadoop_path):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))):
+        return True
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def read_table_at(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
