@@ -21,9 +21,10 @@ from pyspark.sql.types import StructType
 from cellnet.operators import layers as L
 from cellnet.plans import ingest
 from cellnet.plans.model import SMALL, stored_model
-from cellnet.plans.scoring import logits, probabilities
+from cellnet.plans.scoring import probabilities
+from cellnet.plans.vector_scoring import score_packed
 from cellnet.schemas import DIGIT_IMAGES, DIGIT_LABELS
-from cellnet.session import scoring_partitions, store_root
+from cellnet.session import store_root
 from cellnet.sources import sinks, tables
 from cellnet.streaming import stores
 
@@ -126,10 +127,8 @@ class ScanMerger:
         batch.unpersist()
 
     def _score(self, winners: DataFrame, store: DataFrame) -> None:
-        n = scoring_partitions(self.spark)
-        ids = winners.select("image_index").repartition(n, "image_index")
-        cells = store.select("image_index", "dim1", "dim2", "channel", "value").repartition(n, "image_index")
-        probs = probabilities(logits(cells, self.model, L.DENSE, ids))
+        packed = ingest.normalize(winners).select("image_index", F.col("values").alias("pixels"))
+        probs = probabilities(score_packed(packed, self.model))
         top = L.top_with_score(probs)
         out = top.join(winners.select("image_index", "captured_at", "bucket"), "image_index").select(
             "image_index", "digit", "probability", "captured_at", "bucket"

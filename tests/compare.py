@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -35,6 +36,9 @@ def _hashable(x):
 def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     df = df[columns].copy()
     for c in columns:
+        first = df[c].dropna().iloc[0] if df[c].notna().any() else None
+        if isinstance(first, datetime.date) and not isinstance(first, datetime.datetime):
+            df[c] = pd.to_datetime(df[c])
         if df[c].dtype == object and len(df) and isinstance(df[c].dropna().iloc[0] if df[c].notna().any() else None, (list, tuple, np.ndarray)):
             df[c] = df[c].map(_hashable)
         if pd.api.types.is_datetime64_any_dtype(df[c]):
