@@ -268,3 +268,49 @@ def misclassified(spark: SparkSession, tables_dir: str) -> DataFrame:
     report_path = os.path.join(root, "error_report", "model=1")
     sinks.write_table(report, report_path)
     return spark.read.schema("image_index long, digit int, label int").parquet(report_path)
+
+
+def evaluate_store(spark: SparkSession, store: DataFrame, labels: DataFrame, model, report_path: str) -> DataFrame:
+    """Accuracy and loss per split of a model over an image store.
+
+    ``store`` holds sparse cells with their split, ``labels`` the label
+    table. The set is every labelled image of the store; each gets ten
+    logits in dense bias mode. The metrics are written to
+    ``report_path`` and returned as read back.
+    """
+    import os
+
+    from cellnet.plans.vector_scoring import pack_cells, score_packed
+    from cellnet.session import scoring_partitions
+    from cellnet.sources import sinks
+
+    n = scoring_partitions(spark)
+    images = store.select("image_index", "split").distinct().join(labels.select("image_index", "label"), "image_index")
+    images = images.repartition(n, "image_index")
+    cells = store.select("image_index", "dim1", "dim2", "channel", "value")
+    z = score_packed(pack_cells(cells, images.select("image_index")), model)
+    losses = image_losses(z, images.select("image_index", "label"))
+    top = L.argmax(z.withColumnRenamed("logit", "probability"), "probability", "digit", "first")
+    per_image = images.join(losses.drop("label"), "image_index").join(top, "image_index", "left")
+    report = per_image.groupBy("split").agg(
+        F.count(F.lit(1)).alias("images"),
+        F.avg(F.coalesce((F.col("digit") == F.col("label")).cast("double"), F.lit(0.0))).alias("accuracy"),
+        F.avg("loss").alias("loss"),
+    )
+    sinks.write_table(report, report_path)
+    return spark.read.schema(report.schema).parquet(report_path)
+
+
+def model_evaluate(spark: SparkSession, tables_dir: str, model_id: int = 1) -> DataFrame:
+    """Ingest scans and labels afresh, then report accuracy and loss of a
+    stored model per split: split, images, accuracy, loss."""
+    import os
+
+    from cellnet.plans.model import stored_model
+    from cellnet.session import store_root
+
+    root = store_root(spark, tables_dir)
+    store = ingest.ingest_images(spark, tables.digit_images(spark, tables_dir), root)
+    labels = ingest.ingest_labels(spark, tables.digit_labels(spark, tables_dir), root)
+    model = stored_model(tables.model_weights(spark, tables_dir), model_id).prepared()
+    return evaluate_store(spark, store, labels, model, os.path.join(root, "reports", f"evaluation_model={model_id}"))

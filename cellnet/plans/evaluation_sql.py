@@ -234,3 +234,110 @@ SELECT a.image_index, a.digit AS sparse_digit, b.digit AS dense_digit
 FROM first a JOIN dn_first b ON b.image_index = a.image_index
 WHERE a.digit <> b.digit"""
 )
+
+
+def _sets(p: str) -> str:
+    return f"""
+{p}sets AS (SELECT image_index, list_sort(list(digit)) AS s FROM {p}predicted GROUP BY image_index)"""
+
+
+def _filter_prune_sweep_sql(filters: int = 8) -> str:
+    groups: list = [pass_ctes(1, "sparse"), _top_all(""), _sets("")]
+    selects = []
+    for f in range(filters):
+        p = f"f{f}_"
+        groups += [
+            pass_ctes(1, "sparse", p=p, keep=f"NOT (layer_name = 'conv2d' AND filter_index = {f})"),
+            _top_all(p),
+            _sets(p),
+        ]
+        selects.append(
+            f"SELECT {f} AS filter_index, COUNT(*) AS changed FROM sets a FULL JOIN {p}sets b "
+            f"ON a.image_index = b.image_index WHERE a.s IS DISTINCT FROM b.s"
+        )
+    return with_ctes(*groups) + "\nSELECT CAST(filter_index AS INT) AS filter_index, changed FROM (\n" + "\nUNION ALL\n".join(selects) + "\n) t"
+
+
+# Images whose set of top digits changes when one first-layer filter is pruned.
+FILTER_PRUNE_SWEEP_SQL = _filter_prune_sweep_sql(8)
+
+_MERGED_MODEL_2 = """
+SELECT layer_name, kind, filter_index, dim1, dim2, channel, arg_max(weight, src) AS weight FROM (
+    SELECT layer_name, kind, filter_index, dim1, dim2, channel,
+           arg_max(CAST(weight AS DOUBLE), (written_at, CAST(weight AS DOUBLE))) AS weight, 0 AS src
+    FROM model_weights WHERE model_id = 2 GROUP BY ALL
+    UNION ALL
+    SELECT layer_name, kind, filter_index, dim1, dim2, channel, weight, 1 AS src FROM export_rows WHERE model_id = 2
+) t GROUP BY layer_name, kind, filter_index, dim1, dim2, channel"""
+
+
+def _model_version_disagreement_sql() -> str:
+    from cellnet.plans.ingest_sql import EXPORT_ROWS_CTE
+
+    return (
+        with_ctes(
+            EXPORT_ROWS_CTE,
+            pass_ctes(2, "sparse"),
+            pass_ctes(2, "sparse", p="nw_", params_sql=_MERGED_MODEL_2),
+            _top_first(""),
+            _top_first("nw_"),
+        )
+        + """
+SELECT COALESCE(a.image_index, b.image_index) AS image_index, a.digit AS old_digit, b.digit AS new_digit
+FROM first a FULL JOIN nw_first b ON a.image_index = b.image_index
+WHERE a.digit IS DISTINCT FROM b.digit"""
+    )
+
+
+# Images whose top digit changes when the newest export of model 2 is merged in.
+MODEL_VERSION_DISAGREEMENT_SQL = _model_version_disagreement_sql()
+
+
+def _model_completeness_sql() -> str:
+    from cellnet.plans.model import ARCHITECTURES
+
+    values = []
+    for arch_name, arch in ARCHITECTURES.items():
+        for (layer, kind), dims in arch.parameter_shapes().items():
+            expected = 1
+            for d in dims:
+                expected *= d
+            if len(dims) == 4:
+                d1, d2, ch, f = dims[0], dims[1], dims[2], dims[3]
+            elif len(dims) == 2:
+                d1, d2, ch, f = dims[0], "NULL", "NULL", dims[1]
+            else:
+                d1, d2, ch, f = "NULL", "NULL", "NULL", dims[0]
+            values.append(f"('{arch_name}', '{layer}', '{kind}', {len(dims)}, {d1}, {d2}, {ch}, {f}, {expected})")
+    spec = ",\n        ".join(values)
+    return f"""
+WITH keys AS (SELECT DISTINCT model_id, layer_name, kind, filter_index, dim1, dim2, channel FROM model_weights),
+arch AS (
+    SELECT model_id, CASE WHEN bool_or(layer_name = 'conv2d_2') THEN 'deep' ELSE 'small' END AS architecture
+    FROM keys GROUP BY model_id
+),
+spec(architecture, layer_name, kind, rank, max_dim1, max_dim2, max_channel, max_filter, expected) AS (
+    VALUES
+        {spec}
+),
+tagged AS (
+    SELECT k.*, s.expected,
+           CASE WHEN s.rank IS NULL THEN 0
+                WHEN k.filter_index IS NULL OR k.filter_index < 0 OR k.filter_index >= s.max_filter THEN 0
+                WHEN s.rank = 4 AND k.dim1 BETWEEN 0 AND s.max_dim1 - 1 AND k.dim2 BETWEEN 0 AND s.max_dim2 - 1
+                     AND k.channel BETWEEN 0 AND s.max_channel - 1 THEN 1
+                WHEN s.rank = 2 AND k.dim1 BETWEEN 0 AND s.max_dim1 - 1 AND k.dim2 IS NULL AND k.channel IS NULL THEN 1
+                WHEN s.rank = 1 AND k.dim1 IS NULL AND k.dim2 IS NULL AND k.channel IS NULL THEN 1
+                ELSE 0 END AS inside
+    FROM keys k JOIN arch a ON a.model_id = k.model_id
+    LEFT JOIN spec s ON s.architecture = a.architecture AND s.layer_name = k.layer_name AND s.kind = k.kind
+)
+SELECT model_id, layer_name, kind, CAST(COALESCE(MAX(expected), 0) AS BIGINT) AS expected,
+       CAST(SUM(inside) AS BIGINT) AS present,
+       CAST(COALESCE(MAX(expected), 0) - SUM(inside) AS BIGINT) AS missing,
+       CAST(SUM(1 - inside) AS BIGINT) AS extra
+FROM tagged GROUP BY model_id, layer_name, kind"""
+
+
+# Expected, present, missing and extra parameter keys per model layer.
+MODEL_COMPLETENESS_CHECK_SQL = _model_completeness_sql()
