@@ -61,6 +61,36 @@ def _relu_keep(value: F.Column, bg: F.Column | None) -> tuple[F.Column, F.Column
     return activated, activated != bg
 
 
+def _weight_rows(kernel: DataFrame, keys: list[str], outputs: int) -> DataFrame:
+    """One row per input key (tap and channel, or input unit) holding the
+    weights of every output as an array ``_w`` (zero where no row is
+    stored) and, for up to 64 outputs, a bitmask ``_m`` of the outputs
+    that have a stored weight."""
+    entries = F.map_from_entries(F.collect_list(F.struct("_f", "_w")))
+    mask = F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), _f)")) if outputs <= 64 else F.lit(-1).cast("long")
+    grouped = kernel.where(F.col("_f").between(0, outputs - 1)).groupBy(*keys).agg(
+        entries.alias("_wm"), mask.alias("_m")
+    )
+    return grouped.select(
+        *keys,
+        F.transform(
+            F.sequence(F.lit(0), F.lit(outputs - 1)), lambda f: F.coalesce(F.element_at("_wm", f), F.lit(0.0))
+        ).alias("_w"),
+        "_m",
+    )
+
+
+def _spread(agg: DataFrame, keys: list[str], outputs: int, out_col: str, use_mask: bool) -> DataFrame:
+    """Rows (keys, out_col, _s) from one aggregated row per key holding
+    the sums ``_s0.._s{n-1}``; outputs never met are dropped when
+    ``use_mask``."""
+    cells = F.array(*[F.struct(F.lit(o).alias(out_col), F.col(f"_s{o}").alias("_s")) for o in range(outputs)])
+    rows = agg.select(*keys, "_m", F.explode(cells).alias("_o")).select(*keys, "_m", f"_o.{out_col}", "_o._s")
+    if use_mask:
+        rows = rows.where(F.expr(f"shiftright(_m, {out_col}) & 1") == 1)
+    return rows.drop("_m")
+
+
 def conv2d(
     x: Activation,
     kernel: DataFrame,
@@ -76,13 +106,18 @@ def conv2d(
     with no kernel flip, for r in 0..H-K and c in 0..W-K. ``kernel`` has
     columns filter_index, dim1 (tap row), dim2 (tap column), channel
     (input channel), weight; ``bias`` has filter_index, weight. A filter
-    without a bias row produces nothing.
-
-    Each stored cell meets every tap of its channel in one equi-join on
-    the channel; its output position is its own position minus the tap.
-    Positions outside the output shape are cropped before aggregating.
+    without a bias row produces nothing; in sparse mode a filter exists at
+    a position only if a stored cell meets one of its stored weights.
+
+    Each stored cell is sent to the K*K output positions whose window holds
+    it (its own position minus each tap, cropped to the output shape) and
+    joined, on (tap, channel), to one row carrying that tap's weights for
+    all filters. One aggregate per output position then sums every
+    filter at once, so the join emits K*K rows per cell, not K*K*F.
     """
     h, w, _ = x.shape
+    out_h, out_w = h - kernel_size + 1, w - kernel_size + 1
+    dense = mode == DENSE
     k = kernel.select(
         F.col("filter_index").alias("_f"),
         F.col("dim1").alias("_ki"),
@@ -91,35 +126,46 @@ def conv2d(
         F.col("weight").cast("double").alias("_w"),
     )
     b = bias.select(F.col("filter_index").alias("_f"), F.col("weight").cast("double").alias("_b"))
-    out_h, out_w = h - kernel_size + 1, w - kernel_size + 1
-    dense = mode == DENSE
+    rows = _weight_rows(k, ["_ki", "_kj", "_kc"], filters)
 
     if dense:
         bg_in = _background_or_zero(x.background, "channel").withColumnRenamed("channel", "_kc")
-        k = k.join(F.broadcast(bg_in), "_kc", "left").withColumn("_bg", F.coalesce("_bg", F.lit(0.0)))
+        kb = k.join(F.broadcast(bg_in), "_kc", "left").withColumn("_bg", F.coalesce("_bg", F.lit(0.0)))
         # Pre-activation of a position that no stored cell reaches.
         base = (
-            k.groupBy("_f")
+            kb.groupBy("_f")
             .agg(F.sum(F.col("_bg") * F.col("_w")).alias("_s"))
             .join(b, "_f", "right")
             .select("_f", (F.col("_b") + F.coalesce("_s", F.lit(0.0))).alias("_b"))
         )
-        contribution = (F.col("value") - F.col("_bg")) * F.col("_w")
+        rows = rows.join(F.broadcast(bg_in), "_kc", "left").withColumn("_bg", F.coalesce("_bg", F.lit(0.0)))
+        contribution = F.col("value") - F.col("_bg")
     else:
         base = b
-        contribution = F.col("value") * F.col("_w")
+        contribution = F.col("value")
 
-    joined = x.frame.join(F.broadcast(k), F.col("channel") == F.col("_kc"))
-    taps = joined.select(
-        "image_index",
-        (F.col("dim1") - F.col("_ki")).alias("dim1"),
-        (F.col("dim2") - F.col("_kj")).alias("dim2"),
-        F.col("_f").alias("channel"),
-        contribution.alias("_p"),
-    ).where(
-        (F.col("dim1") >= 0) & (F.col("dim1") < out_h) & (F.col("dim2") >= 0) & (F.col("dim2") < out_w)
+    taps = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(kernel_size) for j in range(kernel_size)]
+    )
+    sent = (
+        x.frame.select("image_index", "dim1", "dim2", F.col("channel").alias("_kc"), "value", F.explode(taps).alias("_t"))
+        .select(
+            "image_index",
+            (F.col("dim1") - F.col("_t.i")).alias("dim1"),
+            (F.col("dim2") - F.col("_t.j")).alias("dim2"),
+            F.col("_t.i").alias("_ki"),
+            F.col("_t.j").alias("_kj"),
+            "_kc",
+            "value",
+        )
+        .where((F.col("dim1") >= 0) & (F.col("dim1") < out_h) & (F.col("dim2") >= 0) & (F.col("dim2") < out_w))
     )
-    sums = taps.groupBy("image_index", "dim1", "dim2", "channel").agg(F.sum("_p").alias("_s"))
+    joined = sent.join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
+    agg = joined.groupBy("image_index", "dim1", "dim2").agg(
+        *[F.sum(contribution * F.col("_w")[f]).alias(f"_s{f}") for f in range(filters)],
+        F.bit_or("_m").alias("_m"),
+    )
+    sums = _spread(agg, ["image_index", "dim1", "dim2"], filters, "channel", use_mask=not dense)
     out = sums.join(F.broadcast(base.withColumnRenamed("_f", "channel")), "channel")
     pre = F.col("_s") + F.col("_b")
 
@@ -202,43 +248,53 @@ def dense(
     """Vector times matrix plus bias: ``y[u] = b[u] + sum(x[d] * w[u, d])``.
 
     ``kernel`` has filter_index (output unit), dim1 (input unit) and
-    weight. Sparse mode: a unit exists only if some input is stored, and
-    ReLU (when on) deletes non-positive rows. Dense mode: every unit with
-    a bias exists; when ``image_ids`` is given (the last layer), every
-    image of that frame gets every unit, even with no stored input.
+    weight. Sparse mode: a unit exists only if some stored input meets a
+    stored weight of it, and ReLU (when on) deletes non-positive rows.
+    Dense mode: every unit with a bias exists; when ``image_ids`` is given
+    (the last layer), every image of that frame gets every unit, even with
+    no stored input. Each stored input joins one row holding its weights
+    for all units; one aggregate per image sums all units at once.
     """
     k = kernel.select(
-        F.col("filter_index").alias("_u"), F.col("dim1").alias("_d"), F.col("weight").cast("double").alias("_w")
+        F.col("filter_index").alias("_f"), F.col("dim1").alias("_d"), F.col("weight").cast("double").alias("_w")
     )
     b = bias.select(F.col("filter_index").alias("_u"), F.col("weight").cast("double").alias("_b"))
+    rows = _weight_rows(k, ["_d"], units)
     dense_mode = mode == DENSE
     if dense_mode:
         bg_in = _background_or_zero(x.background, "dim1").withColumnRenamed("dim1", "_d")
-        k = k.join(F.broadcast(bg_in), "_d", "left").withColumn("_bg", F.coalesce("_bg", F.lit(0.0)))
+        kb = k.join(F.broadcast(bg_in), "_d", "left").withColumn("_bg", F.coalesce("_bg", F.lit(0.0)))
         base = (
-            k.groupBy("_u")
+            kb.groupBy(F.col("_f").alias("_u"))
             .agg(F.sum(F.col("_bg") * F.col("_w")).alias("_s"))
             .join(b, "_u", "right")
             .select("_u", (F.col("_b") + F.coalesce("_s", F.lit(0.0))).alias("_b"))
         )
-        contribution = (F.col("value") - F.col("_bg")) * F.col("_w")
+        rows = rows.join(F.broadcast(bg_in), "_d", "left").withColumn("_bg", F.coalesce("_bg", F.lit(0.0)))
+        contribution = F.col("value") - F.col("_bg")
     else:
         base = b
-        contribution = F.col("value") * F.col("_w")
+        rows = rows.withColumn("_bg", F.lit(0.0))
+        contribution = F.col("value")
 
-    products = x.frame.join(F.broadcast(k), F.col("dim1") == F.col("_d")).select(
-        "image_index", "_u", contribution.alias("_p")
+    joined = x.frame.join(F.broadcast(rows), F.col("dim1") == F.col("_d")).select(
+        "image_index", contribution.alias("_x"), "_w", "_m"
     )
     if dense_mode and image_ids is not None:
-        # Every image of the set meets every unit: a zero contribution per
-        # (image, unit), merged with the stored products in one aggregate.
+        # Every image of the set gets every unit: a zero row per image,
+        # merged with the stored inputs in the same aggregate.
         grid = image_ids.select(
             "image_index",
-            F.explode(F.sequence(F.lit(0), F.lit(units - 1))).alias("_u"),
-            F.lit(0.0).alias("_p"),
+            F.lit(0.0).alias("_x"),
+            F.array_repeat(F.lit(0.0), units).alias("_w"),
+            F.lit(0).cast("long").alias("_m"),
         )
-        products = products.unionByName(grid)
-    sums = products.groupBy("image_index", "_u").agg(F.sum("_p").alias("_s"))
+        joined = joined.unionByName(grid)
+    agg = joined.groupBy("image_index").agg(
+        *[F.sum(F.col("_x") * F.col("_w")[u]).alias(f"_s{u}") for u in range(units)],
+        F.bit_or("_m").alias("_m"),
+    )
+    sums = _spread(agg, ["image_index"], units, "_u", use_mask=not dense_mode)
     out = sums.join(F.broadcast(base), "_u")
     pre = F.col("_s") + F.col("_b")
     shape = (units,)
