@@ -62,7 +62,7 @@ def test_distributed_gradient_sums_equal_local_ones(spark):
     pdf = pd.DataFrame({"image_index": np.arange(6), "label": y, "pixels": [r.ravel().tolist() for r in x]})
     df = spark.createDataFrame(pdf, "image_index long, label long, pixels array<double>").repartition(3)
     df = df.withColumn("label", F.col("label").cast("int"))
-    sums = training.batch_gradient_sums(df, layers, pools)
+    sums = training.gradient_arrays(df, layers, pools)
     grads, images, loss = training._collect_gradients(sums, layers)
     z, tape = bn.forward(x, layers, pools, keep=True)
     local_loss, g = bn.softmax_cross_entropy(z, y)
