@@ -91,6 +91,55 @@ def _spread(agg: DataFrame, keys: list[str], outputs: int, out_col: str, use_mas
     return rows.drop("_m")
 
 
+def _send_to_windows(frame: DataFrame, kernel_size: int, out_h: int, out_w: int) -> DataFrame:
+    """Each stored cell once per tap (i, j), at output position (dim1 - i,
+    dim2 - j), cropped to the output shape: image_index, dim1, dim2, _ki,
+    _kj, _kc (input channel), value."""
+    taps = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(kernel_size) for j in range(kernel_size)]
+    )
+    return (
+        frame.select("image_index", "dim1", "dim2", F.col("channel").alias("_kc"), "value", F.explode(taps).alias("_t"))
+        .select(
+            "image_index",
+            (F.col("dim1") - F.col("_t.i")).alias("dim1"),
+            (F.col("dim2") - F.col("_t.j")).alias("dim2"),
+            F.col("_t.i").alias("_ki"),
+            F.col("_t.j").alias("_kj"),
+            "_kc",
+            "value",
+        )
+        .where((F.col("dim1") >= 0) & (F.col("dim1") < out_h) & (F.col("dim2") >= 0) & (F.col("dim2") < out_w))
+    )
+
+
+def conv2d_channel_partials(
+    x: Activation, kernel: DataFrame, filters: int, kernel_size: int = 3
+) -> DataFrame:
+    """Sparse-mode convolution sums split by input channel, before bias:
+    one row per (image_index, dim1, dim2, input channel ``_kc``) with
+    ``_s0``..``_s{filters-1}`` and the bitmask ``_m`` of filters met.
+
+    Adding the rows of a position over its channels gives the full sums;
+    leaving one channel out gives the sums with that input removed.
+    """
+    h, w, _ = x.shape
+    out_h, out_w = h - kernel_size + 1, w - kernel_size + 1
+    k = kernel.select(
+        F.col("filter_index").alias("_f"),
+        F.col("dim1").alias("_ki"),
+        F.col("dim2").alias("_kj"),
+        F.col("channel").alias("_kc"),
+        F.col("weight").cast("double").alias("_w"),
+    )
+    rows = _weight_rows(k, ["_ki", "_kj", "_kc"], filters)
+    joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
+    return joined.groupBy("image_index", "dim1", "dim2", "_kc").agg(
+        *[F.sum(F.col("value") * F.col("_w")[f]).alias(f"_s{f}") for f in range(filters)],
+        F.bit_or("_m").alias("_m"),
+    )
+
+
 def conv2d(
     x: Activation,
     kernel: DataFrame,
@@ -144,23 +193,7 @@ def conv2d(
         base = b
         contribution = F.col("value")
 
-    taps = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(kernel_size) for j in range(kernel_size)]
-    )
-    sent = (
-        x.frame.select("image_index", "dim1", "dim2", F.col("channel").alias("_kc"), "value", F.explode(taps).alias("_t"))
-        .select(
-            "image_index",
-            (F.col("dim1") - F.col("_t.i")).alias("dim1"),
-            (F.col("dim2") - F.col("_t.j")).alias("dim2"),
-            F.col("_t.i").alias("_ki"),
-            F.col("_t.j").alias("_kj"),
-            "_kc",
-            "value",
-        )
-        .where((F.col("dim1") >= 0) & (F.col("dim1") < out_h) & (F.col("dim2") >= 0) & (F.col("dim2") < out_w))
-    )
-    joined = sent.join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
+    joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
     agg = joined.groupBy("image_index", "dim1", "dim2").agg(
         *[F.sum(contribution * F.col("_w")[f]).alias(f"_s{f}") for f in range(filters)],
         F.bit_or("_m").alias("_m"),
