@@ -63,7 +63,7 @@ def _relu_keep(value: F.Column, bg: F.Column | None) -> tuple[F.Column, F.Column
 
 def _weight_rows(kernel: DataFrame, keys: list[str], outputs: int) -> DataFrame:
     """One row per input key (tap and channel, or input unit) holding the
-    weights of every output as an array ``_w`` (zero where no row is
+    weight of every output o as column ``_w{o}`` (zero where no row is
     stored) and, for up to 64 outputs, a bitmask ``_m`` of the outputs
     that have a stored weight."""
     entries = F.map_from_entries(F.collect_list(F.struct("_f", "_w")))
@@ -71,23 +71,21 @@ def _weight_rows(kernel: DataFrame, keys: list[str], outputs: int) -> DataFrame:
     grouped = kernel.where(F.col("_f").between(0, outputs - 1)).groupBy(*keys).agg(
         entries.alias("_wm"), mask.alias("_m")
     )
-    return grouped.select(
-        *keys,
-        F.transform(
-            F.sequence(F.lit(0), F.lit(outputs - 1)), lambda f: F.coalesce(F.element_at("_wm", f), F.lit(0.0))
-        ).alias("_w"),
-        "_m",
-    )
+    weights = [f"coalesce(element_at(_wm, {o}), CAST(0 AS DOUBLE)) AS _w{o}" for o in range(outputs)]
+    return grouped.selectExpr(*keys, *weights, "_m")
 
 
 def _spread(agg: DataFrame, keys: list[str], outputs: int, out_col: str, use_mask: bool) -> DataFrame:
     """Rows (keys, out_col, _s) from one aggregated row per key holding
     the sums ``_s0.._s{n-1}``; outputs never met are dropped when
     ``use_mask``."""
-    cells = F.array(*[F.struct(F.lit(o).alias(out_col), F.col(f"_s{o}").alias("_s")) for o in range(outputs)])
-    rows = agg.select(*keys, "_m", F.explode(cells).alias("_o")).select(*keys, "_m", f"_o.{out_col}", "_o._s")
+    # One SQL expression per step keeps plan construction to a few calls.
+    cells = ", ".join(f"named_struct('{out_col}', {o}, '_s', _s{o})" for o in range(outputs))
+    rows = agg.selectExpr(*keys, "_m", f"explode(array({cells})) AS _o").selectExpr(
+        *keys, "_m", f"_o.{out_col} AS {out_col}", "_o._s AS _s"
+    )
     if use_mask:
-        rows = rows.where(F.expr(f"shiftright(_m, {out_col}) & 1") == 1)
+        rows = rows.where(f"shiftright(_m, {out_col}) & 1 = 1")
     return rows.drop("_m")
 
 
@@ -135,7 +133,7 @@ def conv2d_channel_partials(
     rows = _weight_rows(k, ["_ki", "_kj", "_kc"], filters)
     joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
     return joined.groupBy("image_index", "dim1", "dim2", "_kc").agg(
-        *[F.sum(F.col("value") * F.col("_w")[f]).alias(f"_s{f}") for f in range(filters)],
+        *[F.expr(f"sum(value * _w{f}) AS _s{f}") for f in range(filters)],
         F.bit_or("_m").alias("_m"),
     )
 
@@ -194,8 +192,8 @@ def conv2d(
         contribution = F.col("value")
 
     joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
-    agg = joined.groupBy("image_index", "dim1", "dim2").agg(
-        *[F.sum(contribution * F.col("_w")[f]).alias(f"_s{f}") for f in range(filters)],
+    agg = joined.withColumn("_x", contribution).groupBy("image_index", "dim1", "dim2").agg(
+        *[F.expr(f"sum(_x * _w{f}) AS _s{f}") for f in range(filters)],
         F.bit_or("_m").alias("_m"),
     )
     sums = _spread(agg, ["image_index", "dim1", "dim2"], filters, "channel", use_mask=not dense)
@@ -310,8 +308,9 @@ def dense(
         rows = rows.withColumn("_bg", F.lit(0.0))
         contribution = F.col("value")
 
+    weights = [f"_w{u}" for u in range(units)]
     joined = x.frame.join(F.broadcast(rows), F.col("dim1") == F.col("_d")).select(
-        "image_index", contribution.alias("_x"), "_w", "_m"
+        "image_index", contribution.alias("_x"), *weights, "_m"
     )
     if dense_mode and image_ids is not None:
         # Every image of the set gets every unit: a zero row per image,
@@ -319,12 +318,12 @@ def dense(
         grid = image_ids.select(
             "image_index",
             F.lit(0.0).alias("_x"),
-            F.array_repeat(F.lit(0.0), units).alias("_w"),
+            *[F.lit(0.0).alias(w) for w in weights],
             F.lit(0).cast("long").alias("_m"),
         )
         joined = joined.unionByName(grid)
     agg = joined.groupBy("image_index").agg(
-        *[F.sum(F.col("_x") * F.col("_w")[u]).alias(f"_s{u}") for u in range(units)],
+        *[F.expr(f"sum(_x * _w{u}) AS _s{u}") for u in range(units)],
         F.bit_or("_m").alias("_m"),
     )
     sums = _spread(agg, ["image_index"], units, "_u", use_mask=not dense_mode)
