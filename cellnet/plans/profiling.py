@@ -23,19 +23,25 @@ def _stages(spark: SparkSession, tables_dir: str, model_id: int = 1):
 
 def layer_sparsity_profile(spark: SparkSession, tables_dir: str, model_id: int = 1) -> DataFrame:
     """step, layer, cells (stored rows after the stage) and images (with at
-    least one row), from the input cells to the logits."""
-    counted = []
-    for stage in _stages(spark, tables_dir, model_id):
-        frame = stage.output.frame.persist(StorageLevel.MEMORY_AND_DISK)
-        counted.append(
-            frame.agg(
-                F.count(F.lit(1)).alias("cells"), F.count_distinct("image_index").alias("images")
-            ).select(F.lit(stage.step).alias("step"), F.lit(stage.layer).alias("layer"), "cells", "images")
-        )
-    out = counted[0]
-    for c in counted[1:]:
-        out = out.unionByName(c)
-    return out
+    least one row), from the input cells to the logits.
+
+    Each stage is persisted while it is counted, so the pass runs once;
+    the eight counts (a bounded result) are gathered and the persisted
+    stages released before returning.
+    """
+    persisted = []
+    rows = []
+    try:
+        for stage in _stages(spark, tables_dir, model_id):
+            frame = stage.output.frame.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(frame)
+            counted = frame.agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("image_index").alias("images"))
+            r = counted.collect()[0]
+            rows.append((stage.step, stage.layer, int(r.cells), int(r.images)))
+    finally:
+        for frame in persisted:
+            frame.unpersist()
+    return spark.createDataFrame(rows, "step int, layer string, cells long, images long")
 
 
 def _conv_outputs(spark: SparkSession, tables_dir: str, layers: tuple[str, ...]) -> DataFrame:

@@ -28,6 +28,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 def read_table_at(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table with its declared schema; an empty frame when
     it has never been written."""
@@ -61,4 +69,5 @@ def replace_table(
     df.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(df.schema).parquet(stage)
     write_table(staged, path, partition_by)
+    remove_own_folder(spark, stage)
     return spark.read.schema(df.schema).parquet(path)

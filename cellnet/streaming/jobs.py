@@ -69,16 +69,16 @@ def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
 
 def latest_candidates(scans: DataFrame) -> DataFrame:
     """Per image, every distinct valid scan at its latest captured_at
-    (null ranks lowest): one row normally, several on a tie."""
+    (null ranks lowest): one row normally, several on a tie.
+
+    The latest time per image is an aggregate (pre-aggregated map-side)
+    and the rows are picked by a semi join on (image, time), so an image
+    rescanned very often is never gathered into one task.
+    """
     order = F.coalesce(F.unix_micros("captured_at"), F.lit(ingest._NULL_FIRST))
-    w = Window.partitionBy("image_index")
-    return (
-        scans.distinct()
-        .withColumn("_o", order)
-        .withColumn("_top", F.max("_o").over(w))
-        .where(F.col("_o") == F.col("_top"))
-        .drop("_o", "_top")
-    )
+    rows = scans.distinct().withColumn("_o", order)
+    top = rows.groupBy("image_index").agg(F.max("_o").alias("_o"))
+    return rows.join(top, ["image_index", "_o"], "left_semi").drop("_o")
 
 
 def winners_of(candidates: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ def replace_buckets(df: DataFrame, path: str, name: str) -> None:
     df.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(df.schema).parquet(stage)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    sinks.remove_own_folder(spark, stage)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
