@@ -23,26 +23,19 @@ PIXELS = 28 * 28
 
 
 def pack_cells(cells: DataFrame, image_ids: DataFrame, shape: tuple[int, int, int] = (28, 28, 1)) -> DataFrame:
-    """One row per image of ``image_ids``: ``pixels``, the H*W*C values of
-    its clean cells in channels-last order, zero where none is stored.
+    """One row per image of ``image_ids`` with its clean cells gathered as
+    ``keys`` (channels-last positions) and ``vals``; null for an image
+    without cells. The task that scores the image scatters them into a
+    dense array, zero elsewhere.
 
     At most H*W*C entries are gathered per image, so no group is unbounded.
     """
     h, w, c = shape
-    entries = cells.select(
-        "image_index",
-        F.struct(((F.col("dim1") * w + F.col("dim2")) * c + F.col("channel")).alias("k"), F.col("value").alias("v")).alias(
-            "e"
-        ),
-    )
-    gathered = entries.groupBy("image_index").agg(F.map_from_entries(F.collect_list("e")).alias("_m"))
-    return image_ids.join(gathered, "image_index", "left").select(
-        "image_index",
-        F.transform(
-            F.sequence(F.lit(0), F.lit(h * w * c - 1)),
-            lambda k: F.coalesce(F.element_at(F.col("_m"), k), F.lit(0.0)),
-        ).alias("pixels"),
+    key = ((F.col("dim1") * w + F.col("dim2")) * c + F.col("channel")).cast("int")
+    gathered = cells.groupBy("image_index").agg(
+        F.collect_list(key).alias("keys"), F.collect_list(F.col("value").cast("double")).alias("vals")
     )
+    return image_ids.join(gathered, "image_index", "left").select("image_index", "keys", "vals")
 
 
 def model_layers(model: Model) -> tuple[list[bn.LayerParams], list[bool]]:
@@ -94,11 +87,18 @@ def _bias(rows, n: int):
 
 
 def image_block(pdf: pd.DataFrame, shape: tuple[int, int, int] = (28, 28, 1)) -> np.ndarray:
-    """(B, H, W, C) array of a pandas block's ``pixels`` lists."""
+    """(B, H, W, C) array of a pandas block: from dense ``pixels`` lists,
+    or scattered from sparse ``keys`` / ``vals`` lists."""
     h, w, c = shape
     if len(pdf) == 0:
         return np.zeros((0, h, w, c))
-    return np.stack([np.asarray(p, dtype=np.float64) for p in pdf["pixels"]]).reshape(len(pdf), h, w, c)
+    if "pixels" in pdf.columns:
+        return np.stack([np.asarray(p, dtype=np.float64) for p in pdf["pixels"]]).reshape(len(pdf), h, w, c)
+    out = np.zeros((len(pdf), h * w * c))
+    for row, (keys, vals) in enumerate(zip(pdf["keys"], pdf["vals"])):
+        if keys is not None and len(keys):
+            out[row, np.asarray(keys, dtype=np.int64)] = np.asarray(vals, dtype=np.float64)
+    return out.reshape(len(pdf), h, w, c)
 
 
 def score_packed(packed: DataFrame, model: Model) -> DataFrame:
@@ -124,4 +124,5 @@ def score_packed(packed: DataFrame, model: Model) -> DataFrame:
                 out = out[np.tile(present > 0, len(pdf))]
             yield out
 
-    return packed.select("image_index", "pixels").mapInPandas(run, "image_index long, digit int, logit double")
+    columns = ["image_index", "pixels"] if "pixels" in packed.columns else ["image_index", "keys", "vals"]
+    return packed.select(*columns).mapInPandas(run, "image_index long, digit int, logit double")
