@@ -47,12 +47,12 @@ PREDICTIONS = "image_index long, digit int, probability double, captured_at time
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    """The files of table ``name`` as a stream, one file per micro-batch,
-    in the order the files arrived."""
+    """The files of table ``name`` (``name*.parquet`` in ``tables_dir``) as
+    a stream, one file per micro-batch, in the order the files arrived."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
         .parquet(tables_dir)
     )
 
