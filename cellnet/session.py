@@ -8,6 +8,7 @@ local tests and command-line runs do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -87,8 +88,11 @@ def store_root(spark: SparkSession, tables_dir: str) -> str:
     It lies below the checkpoint root, so reruns of a job find and replace
     the tables of earlier runs.
     """
-    name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return os.path.join(checkpoint_root(spark), "cellnet-store", name)
+    normalized = os.path.normpath(tables_dir)
+    name = os.path.basename(normalized) or "tables"
+    # The digest keeps two table folders with the same name apart.
+    digest = hashlib.sha1(normalized.encode()).hexdigest()[:8]
+    return os.path.join(checkpoint_root(spark), "cellnet-store", f"{name}-{digest}")
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -180,3 +180,11 @@ def test_pruning_nothing_changes_nothing(spark, sf0001):
 
     base = scoring.forward_pass(spark, sf0001).toPandas()
     assert_same_rows(pruning.pruned_forward_pass(spark, sf0001, filters=()), base)
+
+
+def test_enforced_range_refuses_bad_values(spark):
+    good = spark.createDataFrame([(1, 0, 0, 0, 0.5), (1, 0, 1, 0, None)], MAP)
+    assert checks.enforce_value_range(good).count() == 2
+    bad = spark.createDataFrame([(1, 0, 0, 0, 0.5), (1, 0, 1, 0, 1.5)], MAP)
+    with pytest.raises(Exception, match="out of range"):
+        checks.enforce_value_range(bad).collect()
