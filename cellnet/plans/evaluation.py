@@ -278,8 +278,6 @@ def evaluate_store(spark: SparkSession, store: DataFrame, labels: DataFrame, mod
     logits in dense bias mode. The metrics are written to
     ``report_path`` and returned as read back.
     """
-    import os
-
     from cellnet.plans.vector_scoring import pack_cells, score_packed
     from cellnet.session import scoring_partitions
     from cellnet.sources import sinks
