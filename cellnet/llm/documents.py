@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellnet.session import scratch_path
+
 #: Learned parts are fitted on documents outside this residue of crc32(doc_id) mod 4.
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -30,3 +32,33 @@ def held_out(column: str = "doc_id") -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to $TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back.
+
+    Later steps neither repeat the work nor depend on the executors that did it.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+#: Rows of ids that may be broadcast; longer lists are joined with a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def small_enough(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if it is short."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def with_unique_ids(documents: DataFrame) -> DataFrame:
+    """Add ``id``: doc_id, or a number of its own for each row if any doc_id is null or repeats.
+
+    In the latter case the rows are stored with their numbers, so that these stay the same.
+    """
+    counts = documents.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if counts.isEmpty():
+        return documents.withColumn("id", F.col("doc_id"))
+    return stored(documents.withColumn("id", F.monotonically_increasing_id()), "numbered")
