@@ -2,8 +2,8 @@
 
 Lines are sorted into a tree of fixed depth: by number of tokens, then by their
 leading tokens, then by the tokens that a template keeps fixed. Numbers are
-always variable; in lines long enough to tell, so are the tokens at even or at
-odd places, which covers any fields that fall on one of the two. A template
+always variable; in lines long enough to tell, so is either half of the line,
+which covers any fields that fall into one of the two. A template
 recurs if unrelated documents follow it. Copies of one document don't make
 their lines a template: documents count as unrelated if their other lines
 differ.
@@ -21,8 +21,6 @@ LEADING_TOKENS = 2
 LEAST_TOKENS = 4
 #: Shorter lines vary in numbers only.
 LEAST_TOKENS_WITH_FIELDS = 16
-#: Different tokens that a template with fields keeps fixed.
-LEAST_FIXED_TOKENS = 8
 #: Unrelated documents that make a template.
 LEAST_DOCUMENTS = 3
 #: Share of a template's documents that must be unrelated.
@@ -34,26 +32,22 @@ def line_templates(line: Column) -> Column:
 
     def templates(tokens: Column) -> Column:
         count, lead = F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)
-        even = F.filter(tokens, lambda _, i: (i % 2 == 0) | (i < LEADING_TOKENS))
-        odd = F.filter(tokens, lambda _, i: (i % 2 == 1) | (i < LEADING_TOKENS))
-
-        def with_fields(fixed: Column, places: str) -> Column:
-            telling = F.size(F.array_distinct(fixed)) >= LEAST_FIXED_TOKENS
-            return F.when(telling, F.xxhash64(count, lead, F.lit(places), fixed))
-
-        return F.when(count < LEAST_TOKENS, F.array().cast("array<bigint>")).otherwise(
-            F.concat(
-                F.array(F.xxhash64(count, lead, F.lit("all"), tokens)),
-                F.when(
-                    count >= LEAST_TOKENS_WITH_FIELDS,
-                    F.array_compact(F.array(with_fields(even, "even"), with_fields(odd, "odd"))),
-                ).otherwise(F.array().cast("array<bigint>")),
+        half = F.floor(count / 2).cast("int")
+        return (
+            F.when(count < LEAST_TOKENS, F.array().cast("array<bigint>"))
+            .when(count < LEAST_TOKENS_WITH_FIELDS, F.array(F.xxhash64(count, lead, tokens)))
+            .otherwise(
+                F.array(
+                    F.xxhash64(count, lead, tokens),
+                    F.xxhash64(count, lead, F.lit("first"), F.slice(tokens, 1, half)),
+                    F.xxhash64(count, lead, F.lit("second"), F.slice(tokens, half + 1, count)),
+                )
             )
         )
 
-    tokens = F.filter(F.split(F.regexp_replace(line, "[0-9]+", "0"), r"\s+"), lambda t: t != "")
+    numberless = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)
     # As the variable of an outer function, the tokens are split once.
-    return F.element_at(F.transform(F.array(tokens), templates), 1)
+    return F.element_at(F.transform(F.array(F.split(F.trim(numberless), " ")), templates), 1)
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
