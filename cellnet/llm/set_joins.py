@@ -35,6 +35,8 @@ from cellnet.llm.documents import read_table, small_enough, stored, with_unique_
 WORDS_PER_SHINGLE = 5
 #: Two sets link if OF * |intersection| >= SHARE * |union|.
 SHARE, OF = 4, 5
+#: Part of the hash range in which a first pass counts shingles; over a fifth, to exclude most sets.
+SAMPLED_SHARE = 0.3
 #: Documents whose members a task gathers before it passes them on.
 ROWS_AT_A_TIME = 256
 #: Odd multiplier that makes hashes depend on the order of what they combine.
@@ -73,8 +75,8 @@ def set_summary(texts: pd.Series) -> pd.DataFrame:
     )
 
 
-def set_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (shingle, id) of each set; of equal sets in a task, one is enough."""
+def set_members(batches: Iterator[pa.RecordBatch], below: int = 2**64 - 1) -> Iterator[pa.RecordBatch]:
+    """Rows (shingle, id) of each set's hashes up to ``below``; of equal sets in a task, one is enough."""
     seen: set[int] = set()
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
@@ -85,6 +87,7 @@ def set_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 content = xxh3_64_intdigest(shingles.tobytes())
                 if content not in seen:
                     seen.add(content)
+                    shingles = shingles[: np.searchsorted(shingles, np.uint64(below), side="right")]
                     ids.append(np.full(len(shingles), key, dtype=np.int64))
                     sets.append(shingles.view(np.int64))
             if ids:
@@ -118,10 +121,37 @@ def may_be_similar(a: str, b: str) -> Column:
     return (before + after) * (SHARE + OF) >= (size[0] + size[1]) * SHARE
 
 
+def sampled_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return set_members(batches, int(SAMPLED_SHARE * 2**64))
+
+
+def candidates(documents: DataFrame, summary: DataFrame) -> DataFrame:
+    """Ids of sets that may have a similar one, judged by the shingles in one part of the hash range.
+
+    A similar set lacks at most a fifth of a set's shingles. So if more than
+    that number lie in the part, the others of them must occur elsewhere.
+    """
+    members = documents.select("id", "text").mapInArrow(sampled_members, "shingle long, id long")
+    found = (
+        members.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+        .groupBy("id")
+        .agg(F.count_if(F.col("sets") == 1).alias("own"))
+    )
+    lacking = F.floor(F.col("n_shingles") - F.col("n_shingles") * SHARE / OF)
+    return (
+        summary.where("n_shingles > 0")
+        .join(found, "id", "left")
+        .where(F.coalesce("own", F.lit(0)) <= lacking)
+        .select("id")
+    )
+
+
 def shared_shingles(documents: DataFrame, summary: DataFrame) -> DataFrame:
     """(id, size, own, shared): sets that may have similar ones, without the ``own`` shingles
     that no other set has; the rest are sorted from rare to frequent."""
-    members = documents.select("id", "text").mapInArrow(set_members, "shingle long, id long")
+    ids = small_enough(stored(candidates(documents, summary), "candidates"))
+    texts = documents.select("id", "text").join(ids, "id", "left_semi")
+    members = texts.mapInArrow(set_members, "shingle long, id long")
     counted = members.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
     sorted_members = F.sort_array(F.collect_list(F.struct("sets", "shingle")))
     least_partner = F.ceil(F.col("size") * SHARE / OF)
