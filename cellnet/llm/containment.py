@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellnet.llm.documents import read_table, whole_text
+from cellnet.llm.documents import read_table, stored, whole_text
 
 WORDS_PER_SHINGLE = 5
 CONTAINED_SHARE = 0.8
@@ -61,7 +61,7 @@ def contained_items(documents: DataFrame, items: DataFrame, share: float = CONTA
     punctuation. Null and empty texts hold nothing and are in nothing. Rows
     that repeat a doc_id count as separate texts, and the best one counts.
     """
-    shingles = item_shingles(items, share).checkpoint()
+    shingles = stored(item_shingles(items, share), "items")
     lengths = sorted(r["length"] for r in shingles.select("length").distinct().collect())
     blocks = -(-shingles.count() // BLOCK_ROWS)
     texts = documents.select("doc_id", whole_text().alias("text"))

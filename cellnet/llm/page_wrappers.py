@@ -4,9 +4,9 @@ A page is a stream of block tags and text slots. A wrapper is a regular
 expression without alternatives over such streams. Each page starts as its own
 wrapper, in which neighbouring repetitions become repeated groups. The wrappers
 of a host are aligned one after another: what matches stays, what does not
-becomes optional. Matching a page against its host's wrapper assigns each text
-to a slot, and the elements around a slot tell article text from menus, notices
-and the like.
+becomes optional. Slots are typed by the elements around them: texts of an
+article, of menus, notices and the like, and others; only slots of one type
+align. Matching a page against its host's wrapper assigns each text to a slot.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cellnet.llm.documents import read_table, whole_text
+from cellnet.llm.documents import read_table, stored, whole_text
 
-TEXT = "#"
+#: Text slots: any, as read; and typed as in an article, outside one, and in menus and the like.
+TEXT, ARTICLE_TEXT, OTHER_TEXT, ASIDE_TEXT = "#", "#article", "#other", "#aside"
 #: Elements inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q"
@@ -87,7 +88,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             labels.append(name + "!" if named and ASIDE_WORDS.search(named) else name)
     pending.append(page[at:])
     close()
-    return labels, texts
+    return typed(labels), texts
 
 
 class Group(NamedTuple):
@@ -159,71 +160,63 @@ def read(text: str) -> Wrapper:
     return [Group(tuple(g[1:].split(",")), s in ("+", "*"), s in ("?", "*")) for g, _, s in groups]
 
 
-def slots(labels: Iterable[str]) -> Iterator[tuple[bool, bool]]:
-    """For each label: whether it is outside menus and the like, and inside an article."""
-    aside, depth, skipped, article = "", 0, False, 0
+def typed(labels: list[str]) -> list[str]:
+    """The stream with its text slots typed by the elements that are open around them."""
+    out, aside, depth, skipped, article = [], "", 0, False, 0
     for label in labels:
         name = label.rstrip("!")
-        if aside:
+        if label == TEXT:
+            label = ASIDE_TEXT if aside or skipped else ARTICLE_TEXT if article else OTHER_TEXT
+        elif aside:
             depth += (name == aside) - (name == "/" + aside)
             aside = aside if depth else ""
-        elif name in ARTICLE:
-            article += 1
-        elif name[1:] in ARTICLE and name[0] == "/":
-            article = max(0, article - 1)
         elif name in OPEN_ENDED:
             skipped = label != name
-        elif label != TEXT:
+        else:
             skipped = False
-            if label != name or name in ASIDE or name == "header" and not article:
+            if name in ARTICLE:
+                article += 1
+            elif name[0] == "/" and name[1:] in ARTICLE:
+                article = max(0, article - 1)
+            elif label != name or name in ASIDE or name == "header" and not article:
                 aside, depth = name, 1
-        yield not aside and not skipped, article > 0
+        out.append(label)
+    return out
 
 
 @lru_cache(maxsize=256)
-def matcher_of(wrapper: str) -> tuple[re.Pattern, dict[str, str], list[list[tuple[bool, bool]]]]:
-    """A pattern with one group for each of the wrapper's, signs of labels, and kinds of slots."""
+def matcher_of(wrapper: str) -> tuple[re.Pattern, dict[str, str], Wrapper]:
+    """A pattern with one group for each of the wrapper's, the signs of its labels, and its groups."""
     groups = read(wrapper)
     names = sorted({label for g in groups for label in g.labels})
     sign = {name: chr(0x100 + i) for i, name in enumerate(names)}
-    parts = []
-    for g in groups:
-        body = "".join(re.escape(sign[label]) for label in g.labels)
-        parts.append(f"((?:{body}){'*' if g.repeated and g.optional else '+' if g.repeated else '?' if g.optional else ''})")
-    kinds = iter(list(slots(label for g in groups for label in g.labels)))
-    return re.compile("".join(parts), re.DOTALL), sign, [[next(kinds) for _ in g.labels] for g in groups]
+    times = {(False, False): "", (True, False): "+", (False, True): "?", (True, True): "*"}
+    parts = (f"((?:{''.join(sign[x] for x in g.labels)}){times[g.repeated, g.optional]})" for g in groups)
+    return re.compile("".join(parts), re.DOTALL), sign, groups
+
+
+def assigned(labels: list[str], wrapper: str) -> list[str] | None:
+    """The wrapper's label for each of the stream's, or None if the wrapper does not match."""
+    pattern, sign, groups = matcher_of(wrapper)
+    match = pattern.fullmatch("".join(sign.get(label, " ") for label in labels))
+    if not match:
+        return None
+    lengths = (match.end(i) - match.start(i) for i in range(1, len(groups) + 1))
+    return [label for g, length in zip(groups, lengths) for label in g.labels * (length // len(g.labels))]
 
 
 def main_text(page: str | None, wrapper: str | None) -> str:
     """Article text of a page; blocks are separated by an empty line.
 
-    A page that its wrapper does not match is read with its own wrapper.
-    Inside a wrapper with articles only their text counts, unless the page
-    has none.
+    A page that its wrapper does not match is read with its own stream. Where
+    a page has article slots, only their texts count; else all but those of
+    menus and the like.
     """
     labels, texts = blocks(page or "")
-    if not texts:
-        return ""
-    kinds = assigned(labels, wrapper) if wrapper else None
-    kinds = kinds or list(slots(labels))
-    found = [kind for label, kind in zip(labels, kinds) if label == TEXT]
-    articles = any(kept and inside for kept, inside in found)
-    return "\n\n".join(t for t, (kept, inside) in zip(texts, found) if kept and inside >= articles)
-
-
-def assigned(labels: list[str], wrapper: str) -> list[tuple[bool, bool]] | None:
-    """The kind of each label's slot in the wrapper, or None if the wrapper does not match."""
-    pattern, sign, kinds = matcher_of(wrapper)
-    if not all(label in sign for label in labels):
-        return None
-    match = pattern.fullmatch("".join(map(sign.__getitem__, labels)))
-    if not match:
-        return None
-    return [
-        kind
-        for i, group in enumerate(kinds, 1)
-        for kind in group * ((match.end(i) - match.start(i)) // len(group))
-    ]
+    slots = wrapper and assigned(labels, wrapper) or labels
+    slots = [label for label in slots if label.startswith(TEXT)]
+    wanted = ARTICLE_TEXT if ARTICLE_TEXT in slots else OTHER_TEXT
+    return "\n\n".join(text for text, slot in zip(texts, slots) if slot == wanted)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -254,7 +247,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.drop("text", "wrapper").withColumn("host", host)
-    wrappers = host_wrappers(hosted).checkpoint()
+    wrappers = stored(host_wrappers(hosted), "wrappers")
     characters = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
     if characters <= BROADCAST_CHARACTERS:
         wrappers = F.broadcast(wrappers)

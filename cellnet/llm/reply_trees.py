@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellnet.llm.documents import stored
+
 START, BODY, END = "<|start|>", "<|text|>", "<|end|>"
 TRAINED_ROLE = "assistant"
 
@@ -37,15 +39,15 @@ def _steps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     Messages on a circle of replies have no first message and get no depth.
     """
     known = messages.select(F.col("tree").alias("t"), F.col("node").alias("n"))
-    reach = (
+    reach = stored(
         messages.join(known, F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("n")), "left")
-        .select("tree", "node", F.col("n").alias("up"), F.lit(1).alias("depth"), "score")
-        .checkpoint()
+        .select("tree", "node", F.col("n").alias("up"), F.lit(1).alias("depth"), "score"),
+        "replies",
     )
     steps, distance, size = [reach], 1, reach.count()
     while distance < size and not reach.where("up is not null").isEmpty():
         further = reach.select(*(F.col(c).alias(f"{c}_") for c in reach.columns))
-        reach = (
+        reach = stored(
             reach.join(
                 further, F.col("tree").eqNullSafe(F.col("tree_")) & (F.col("up") == F.col("node_")), "left"
             )
@@ -55,8 +57,8 @@ def _steps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
                 F.col("up_").alias("up"),
                 (F.col("depth") + F.coalesce("depth_", F.lit(0))).alias("depth"),
                 (F.col("score") + F.coalesce("score_", F.lit(0.0))).alias("score"),
-            )
-            .checkpoint()
+            ),
+            "replies",
         )
         steps.append(reach)
         distance *= 2
