@@ -48,8 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir")
-    parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--master", default=None)
+    parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--checkpoint-dir", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, args.shuffle_partitions, args.checkpoint_dir)

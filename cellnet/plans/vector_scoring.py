@@ -11,6 +11,8 @@ logits into probabilities. Results equal the relational dense bias mode.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -86,6 +88,17 @@ def _bias(rows, n: int):
     return bias, (None if present.all() else present)
 
 
+#: Images that a task runs through the network at a time; bounds its memory.
+IMAGES_AT_A_TIME = 256
+
+
+def in_slices(blocks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of Arrow blocks in slices of a bounded size."""
+    for block in blocks:
+        for at in range(0, len(block), IMAGES_AT_A_TIME):
+            yield block.iloc[at : at + IMAGES_AT_A_TIME]
+
+
 def image_block(pdf: pd.DataFrame, shape: tuple[int, int, int] = (28, 28, 1)) -> np.ndarray:
     """(B, H, W, C) array of a pandas block: from dense ``pixels`` lists,
     or scattered from sparse ``keys`` / ``vals`` lists."""
@@ -113,9 +126,7 @@ def score_packed(packed: DataFrame, model: Model) -> DataFrame:
 
     def run(blocks):
         params, pools = shared.value
-        for pdf in blocks:
-            if len(pdf) == 0:
-                continue
+        for pdf in in_slices(blocks):
             z = bn.forward(image_block(pdf, shape), params, pools)
             ids = np.repeat(pdf["image_index"].to_numpy(dtype=np.int64), units)
             digits = np.tile(np.arange(units, dtype=np.int32), len(pdf))

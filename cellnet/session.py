@@ -17,29 +17,32 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     app_name: str = "cellnet",
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session configured for the cellnet jobs.
 
-    The UI is off, time is UTC and adaptive execution is on. Cluster
-    deployments normally pass their own master and checkpoint folder
-    through ``spark-submit``; this helper is for local runs and tests.
+    The UI is off, time is UTC and adaptive execution is on. What is not
+    given here is left as ``spark-submit`` or Spark's defaults set it.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()

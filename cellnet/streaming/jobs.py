@@ -1,18 +1,19 @@
 """Streaming ingestion, label upkeep and scoring of digit scans.
 
 Scans and labels are read with Structured Streaming. Each micro-batch is
-validated (rejected rows go to a quarantine table, one partition per
-batch), then merged into bucketed state tables with "latest wins" rules
-that do not depend on arrival order: a rescan captured later replaces an
-earlier one even if it arrives first, late rows are merged like any
-other, and repeats change nothing. Progress is kept in the stream's
-checkpoint, and a replayed batch merges to the same state, so a restart
-neither loses nor repeats rows.
+validated (rejected rows go to a quarantine table) and appended to a log,
+one partition per batch. The current images, labels and predictions are
+views of the log with "latest wins" rules that do not depend on arrival
+order: a rescan captured later replaces an earlier one even if it arrives
+first, late rows count like any other, and repeats change nothing.
+Progress is kept in the stream's checkpoint, and a replayed batch replaces
+its own partition, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,51 +21,50 @@ from pyspark.sql.types import StructType
 
 from cellnet.operators import layers as L
 from cellnet.plans import ingest
-from cellnet.plans.model import SMALL, stored_model
+from cellnet.plans.model import SMALL, Model, stored_model
 from cellnet.plans.scoring import probabilities
 from cellnet.plans.vector_scoring import score_packed
 from cellnet.schemas import DIGIT_IMAGES, DIGIT_LABELS
 from cellnet.session import store_root
 from cellnet.sources import sinks, tables
-from cellnet.streaming import stores
-
-SCAN_STATE = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "image_index", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "split", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "pixels", "type": {"type": "array", "elementType": "integer", "containsNull": True}, "nullable": True, "metadata": {}},
-            {"name": "captured_at", "type": "timestamp", "nullable": True, "metadata": {}},
-            {"name": "bucket", "type": "integer", "nullable": True, "metadata": {}},
-        ],
-    }
-)
-
-IMAGE_STORE = "image_index long, split string, dim1 int, dim2 int, channel int, value double, bucket int"
-LABEL_STATE = "image_index long, label int, labeled_at timestamp, valid boolean, bucket int"
-PREDICTIONS = "image_index long, digit int, probability double, captured_at timestamp, bucket int"
-
-
-def _stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    """The files of table ``name`` (``name*.parquet`` in ``tables_dir``) as
-    a stream, one file per micro-batch, in the order the files arrived."""
+from cellnet.streaming.stores import write_batch_partition
+
+SCANS = "image_index long, split string, pixels array<int>, captured_at timestamp, scan long, batch_id long"
+PREDICTIONS = "image_index long, scan long, digit int, probability double, batch_id long"
+LABELS = "image_index long, label int, labeled_at timestamp, valid boolean, batch_id long"
+CAPTURES = "image_index long, split string, captured_at timestamp, batch_id long"
+
+#: Files that one micro-batch takes in.
+FILES_PER_BATCH = 100
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files: int) -> DataFrame:
+    """The files of table ``name`` as a stream, in the order they arrived.
+
+    The table is a file, a folder of part files, or several of either
+    whose names start with the table's.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(tables_dir)
+        .option("maxFilesPerTrigger", files)
+        .parquet(os.path.join(tables_dir, f"{name}*.parquet"))
     )
 
 
-def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
-    q = (
-        query_df.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+def _run(rows: DataFrame, root: str, handler: Callable[[DataFrame, int], None]) -> None:
+    """Hand all input that is available to ``handler``, batch by batch."""
+    query = (
+        rows.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
+
+
+def _log(spark: SparkSession, root: str, name: str, ddl: str) -> DataFrame:
+    schema = spark.createDataFrame([], ddl).schema
+    return sinks.read_table_at(spark, os.path.join(root, name), schema).drop("batch_id")
 
 
 def latest_candidates(scans: DataFrame) -> DataFrame:
@@ -87,88 +87,69 @@ def winners_of(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-class ScanMerger:
-    """foreachBatch handler that keeps the scan state and image store
-    current; optionally also a prediction table."""
+def _log_scans(spark: SparkSession, tables_dir: str, root: str, files: int, model: Model | None = None) -> DataFrame:
+    """Append the stream's valid scans to a log, with predictions if a
+    model is given; returns each image's winning scan."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int, model=None):
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-        self.model = model
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
+    def append(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        stores.write_batch_partition(
-            ingest.quarantined_scans(batch), os.path.join(self.root, "scan_quarantine"), batch_id
-        )
+        write_batch_partition(ingest.quarantined_scans(batch), os.path.join(root, "scan_quarantine"), batch_id)
+        columns = ["image_index", "split", "pixels", "captured_at"]
         valid = (
             ingest.classify_scans(batch)
             .where(F.col("problem").isNull())
-            .select("image_index", "split", "pixels", "captured_at")
+            .select(*columns)
             .distinct()
-            .withColumn("bucket", stores.bucket_of("image_index", self.buckets))
+            .withColumn("scan", F.xxhash64(*columns))
         )
-        touched = stores.touched_buckets(valid)
-        if touched:
-            state_path = os.path.join(self.root, "scan_state")
-            old = stores.read_buckets(spark, state_path, SCAN_STATE, touched)
-            merged = latest_candidates(old.unionByName(valid))
-            stores.replace_buckets(merged, state_path, "scan-state")
-            state = stores.read_buckets(spark, state_path, SCAN_STATE, touched)
-            winners = winners_of(state)
-            store = ingest.to_sparse(ingest.normalize(winners), keep=["split", "bucket"]).select(
-                "image_index", "split", "dim1", "dim2", "channel", "value", "bucket"
-            )
-            stores.replace_buckets(store, os.path.join(self.root, "image_store"), "image-store")
-            if self.model is not None:
-                self._score(winners, store)
+        if model is not None:
+            write_batch_partition(_scored(valid, model), os.path.join(root, "predictions"), batch_id)
+        write_batch_partition(valid, os.path.join(root, "scans"), batch_id)
         batch.unpersist()
 
-    def _score(self, winners: DataFrame, store: DataFrame) -> None:
-        packed = ingest.normalize(winners).select("image_index", F.col("values").alias("pixels"))
-        probs = probabilities(score_packed(packed, self.model))
-        top = L.top_with_score(probs)
-        out = top.join(winners.select("image_index", "captured_at", "bucket"), "image_index").select(
-            "image_index", "digit", "probability", "captured_at", "bucket"
-        )
-        # Replacing the touched buckets also drops predictions of images
-        # whose winning scan became a tie.
-        stores.replace_buckets(out, os.path.join(self.root, "predictions"), "predictions")
+    _run(_stream(spark, tables_dir, "digit_images", DIGIT_IMAGES, files), root, append)
+    return winners_of(latest_candidates(_log(spark, root, "scans", SCANS)))
+
 
+def _scored(scans: DataFrame, model: Model) -> DataFrame:
+    """The prediction of every scan, whether or not it wins in the end."""
+    packed = ingest.normalize(scans).select(F.col("scan").alias("image_index"), F.col("values").alias("pixels"))
+    top = L.top_with_score(probabilities(score_packed(packed, model))).withColumnRenamed("image_index", "scan")
+    return top.join(scans.select("image_index", "scan"), "scan").select("image_index", "scan", "digit", "probability")
 
-def stream_image_ingest(spark: SparkSession, tables_dir: str, buckets: int = stores.DEFAULT_BUCKETS) -> DataFrame:
-    """Keep the sparse image store current from a stream of scans; returns
-    the store after the available input has arrived."""
-    root = os.path.join(store_root(spark, tables_dir), "stream_images")
-    _run(_stream(spark, tables_dir, "digit_images", DIGIT_IMAGES), os.path.join(root, "_checkpoint"), ScanMerger(spark, root, buckets))
-    store = sinks.read_table_at(spark, os.path.join(root, "image_store"), _schema(spark, IMAGE_STORE))
-    return store.select("image_index", "split", "dim1", "dim2", "channel", "value")
+
+def stream_image_ingest(spark: SparkSession, tables_dir: str, files: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep the scans current from a stream; returns the sparse images
+    after the available input has arrived."""
+    root = os.path.join(store_root(spark, tables_dir), "scan_log")
+    winners = _log_scans(spark, tables_dir, root, files)
+    return ingest.to_sparse(ingest.normalize(winners), keep=["split"]).select(
+        "image_index", "split", "dim1", "dim2", "channel", "value"
+    )
 
 
-def stream_scoring(spark: SparkSession, tables_dir: str, model_id: int = 1, buckets: int = stores.DEFAULT_BUCKETS) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, tables_dir: str, model_id: int = 1, files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Score scans as they stream in (dense bias mode), one current
     prediction per image: image_index, digit, probability."""
-    return _stream_predictions(spark, tables_dir, model_id, buckets).select("image_index", "digit", "probability")
+    return _stream_predictions(spark, tables_dir, model_id, files).select("image_index", "digit", "probability")
 
 
-def _stream_predictions(spark: SparkSession, tables_dir: str, model_id: int, buckets: int) -> DataFrame:
-    root = os.path.join(store_root(spark, tables_dir), f"stream_scoring_model={model_id}")
+def _stream_predictions(spark: SparkSession, tables_dir: str, model_id: int, files: int) -> DataFrame:
+    root = os.path.join(store_root(spark, tables_dir), f"prediction_log_model={model_id}")
     model = stored_model(tables.model_weights(spark, tables_dir), model_id, SMALL).prepared()
-    _run(
-        _stream(spark, tables_dir, "digit_images", DIGIT_IMAGES),
-        os.path.join(root, "_checkpoint"),
-        ScanMerger(spark, root, buckets, model),
-    )
-    return sinks.read_table_at(spark, os.path.join(root, "predictions"), _schema(spark, PREDICTIONS))
+    winners = _log_scans(spark, tables_dir, root, files, model).select("image_index", "scan", "captured_at")
+    # A scan that arrived in two batches was scored twice, with one result.
+    scored = _log(spark, root, "predictions", PREDICTIONS).dropDuplicates(["image_index", "scan"])
+    return winners.join(scored, ["image_index", "scan"])
 
 
-def stream_window_accuracy(spark: SparkSession, tables_dir: str, model_id: int = 1) -> DataFrame:
+def stream_window_accuracy(
+    spark: SparkSession, tables_dir: str, model_id: int = 1, files: int = FILES_PER_BATCH
+) -> DataFrame:
     """Daily accuracy of streamed predictions by UTC day of capture."""
-    preds = _stream_predictions(spark, tables_dir, model_id, stores.DEFAULT_BUCKETS).where(
-        F.col("captured_at").isNotNull()
-    )
+    preds = _stream_predictions(spark, tables_dir, model_id, files).where(F.col("captured_at").isNotNull())
     labels = ingest.current_labels(tables.digit_labels(spark, tables_dir)).select("image_index", "label")
     day = F.date_from_unix_date(F.floor(F.unix_micros("captured_at") / F.lit(86_400_000_000)).cast("int"))
     joined = preds.join(labels, "image_index").withColumn("day", day)
@@ -178,77 +159,45 @@ def stream_window_accuracy(spark: SparkSession, tables_dir: str, model_id: int =
     ).select("day", "images", "correct", (F.col("correct") / F.col("images")).alias("accuracy"))
 
 
-class LabelMerger:
-    """foreachBatch handler keeping the deciding label row of every image
-    (valid or not), so an older valid row arriving late cannot revive an
-    image whose newest label is invalid."""
+def stream_label_upsert(spark: SparkSession, tables_dir: str, files: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep the label table current from a stream of label rows.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int):
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        deciding = ingest.deciding_labels(batch).withColumn("bucket", stores.bucket_of("image_index", self.buckets))
-        stores.write_batch_partition(
-            deciding.where(~F.col("valid")).drop("bucket"), os.path.join(self.root, "label_quarantine"), batch_id
-        )
-        touched = stores.touched_buckets(deciding)
-        if touched:
-            path = os.path.join(self.root, "label_state")
-            old = stores.read_buckets(self.spark, path, _schema(self.spark, LABEL_STATE), touched)
-            both = old.unionByName(deciding)
-            merged = both.groupBy("image_index", "bucket").agg(
-                F.max_by(F.struct("label", "labeled_at", "valid"), F.col("labeled_at")).alias("_d")
-            ).select("image_index", "_d.label", "_d.labeled_at", "_d.valid", "bucket")
-            stores.replace_buckets(merged, path, "label-state")
-        batch.unpersist()
+    The log holds the deciding row of every image, valid or not, so an
+    older valid row arriving late cannot revive an image whose newest
+    label is invalid.
+    """
+    root = os.path.join(store_root(spark, tables_dir), "label_log")
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        deciding = ingest.deciding_labels(batch).persist()
+        write_batch_partition(deciding.where(~F.col("valid")), os.path.join(root, "label_quarantine"), batch_id)
+        write_batch_partition(deciding, os.path.join(root, "labels"), batch_id)
+        deciding.unpersist()
 
-def stream_label_upsert(spark: SparkSession, tables_dir: str, buckets: int = stores.DEFAULT_BUCKETS) -> DataFrame:
-    """Keep the label table current from a stream of label rows."""
-    root = os.path.join(store_root(spark, tables_dir), "stream_labels")
-    _run(_stream(spark, tables_dir, "digit_labels", DIGIT_LABELS), os.path.join(root, "_checkpoint"), LabelMerger(spark, root, buckets))
-    state = sinks.read_table_at(spark, os.path.join(root, "label_state"), _schema(spark, LABEL_STATE))
-    return state.where("valid").select("image_index", "label", "labeled_at")
+    _run(_stream(spark, tables_dir, "digit_labels", DIGIT_LABELS, files), root, append)
+    newest = F.max_by(F.struct("label", "labeled_at", "valid"), F.col("labeled_at"))
+    current = _log(spark, root, "labels", LABELS).groupBy("image_index").agg(newest.alias("newest"))
+    return current.where("newest.valid").select("image_index", "newest.label", "newest.labeled_at")
 
 
-def stream_window_counts(spark: SparkSession, tables_dir: str, lateness: str = "4 days") -> DataFrame:
+def stream_window_counts(spark: SparkSession, tables_dir: str, files: int = FILES_PER_BATCH) -> DataFrame:
     """Valid scans per hourly capture window and split, over a stream with
     late rows.
 
-    Duplicates are dropped within the watermark and windows are counted
-    with a watermark longer than the lateness the source allows, so no
-    late row is dropped; the complete result is rewritten each batch.
+    Captures are logged however late they are, and repeats count once.
     """
-    root = os.path.join(store_root(spark, tables_dir), "stream_window_counts")
-    scans = ingest.classify_scans(_stream(spark, tables_dir, "digit_images", DIGIT_IMAGES))
-    valid = scans.where(F.col("problem").isNull() & F.col("captured_at").isNotNull()).select(
-        "image_index", "split", "captured_at"
-    )
-    counts = (
-        valid.withWatermark("captured_at", lateness)
-        .dropDuplicates(["image_index", "captured_at", "split"])
+    root = os.path.join(store_root(spark, tables_dir), "capture_log")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        valid = ingest.classify_scans(batch).where(F.col("problem").isNull() & F.col("captured_at").isNotNull())
+        captures = valid.select("image_index", "split", "captured_at").distinct()
+        write_batch_partition(captures, os.path.join(root, "captures"), batch_id)
+
+    _run(_stream(spark, tables_dir, "digit_images", DIGIT_IMAGES, files), root, append)
+    return (
+        _log(spark, root, "captures", CAPTURES)
+        .distinct()
         .groupBy(F.window("captured_at", "1 hour"), "split")
         .agg(F.count(F.lit(1)).alias("scans"))
         .select(F.col("window.start").alias("window_start"), "split", "scans")
     )
-    out = os.path.join(root, "counts")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(batch, out)
-
-    q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return sinks.read_table_at(spark, out, _schema(spark, "window_start timestamp, split string, scans long"))
-
-
-def _schema(spark: SparkSession, ddl: str) -> StructType:
-    return spark.createDataFrame([], ddl).schema

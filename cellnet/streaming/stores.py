@@ -1,49 +1,15 @@
-"""Bucketed tables that streaming jobs upsert into.
+"""Logs that streaming jobs append to.
 
-Each table is partitioned by ``bucket = pmod(xxhash64(image_index), B)``.
-A micro-batch rewrites only the buckets its rows touch: the merged rows
-of those buckets are staged in a fresh folder, then written back with
-dynamic partition overwrite, so the target is never overwritten while
-it is being read, and untouched buckets are not rewritten at all.
-Replaying a micro-batch after a failure merges the same rows again, which
-leaves the same result.
+Each micro-batch writes its rows as a partition of its own, so its cost
+depends on the batch alone. A replay after a failure replaces that
+partition, and nothing else is ever rewritten: a stop at any time loses
+no row. Readers merge the log, whatever order its rows arrived in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cellnet.session import scratch_path
-from cellnet.sources import sinks
-
-DEFAULT_BUCKETS = 16
-
-
-def bucket_of(col: str = "image_index", buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct buckets of a micro-batch (at most the bucket count)."""
-    return sorted(r.bucket for r in df.select("bucket").distinct().collect())
-
-
-def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int]) -> DataFrame:
-    """Rows of the given buckets (pruned at the partition level)."""
-    table = sinks.read_table_at(spark, path, schema)
-    return table.where(F.col("bucket").isin(buckets))
-
-
-def replace_buckets(df: DataFrame, path: str, name: str) -> None:
-    """Overwrite the buckets present in ``df`` (which may read them)."""
-    spark = df.sparkSession
-    stage = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(df.schema).parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    sinks.remove_own_folder(spark, stage)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:

@@ -13,7 +13,7 @@ def spark():
     from cellnet.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="cellnet-tests-")
-    session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=os.path.join(scratch, "checkpoints"), driver_memory="8g")
     yield session
     session.stop()
 

@@ -121,3 +121,16 @@ def test_fit_loss_falls_and_resume_matches(spark, sf001, tmp_path):
     for a, b in zip(straight, resumed):
         np.testing.assert_allclose(a.weight, b.weight, rtol=1e-9, atol=1e-12)
         np.testing.assert_allclose(a.bias, b.bias, rtol=1e-9, atol=1e-12)
+
+
+def test_training_jobs_run_without_arrow(spark, sf001, sf0001):
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        history = training.model_fit(spark, sf001).collect()
+        resumed = training.training_resume_equivalence(spark, sf001).first()
+        too_few = training.model_fit(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    assert [r.epoch for r in history] == [1, 2, 3, 4, 5]
+    assert resumed.same_model
+    assert len(too_few) == 5  # fewer images than a batch: nothing to learn from
