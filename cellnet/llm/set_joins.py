@@ -6,8 +6,8 @@ similarity of at least 0.8, and reports the groups that the links form.
 Index. Shingles that only one document has can't be common to two; they are
 counted and dropped. The others are sorted from rare to frequent. Similar sets
 share one of the first fifth of their shingles, so only these are indexed. An
-entry carries its position in the set. It bounds what two sets can have in
-common, and entries that can't reach the required overlap are skipped.
+entry carries its position in the set. Entries are skipped if what follows them is
+too short for the required overlap.
 
 Answers. Sets under the same shingle are first compared with one of them only,
 the one with the fewest shingles of its own. A set that proves similar takes
@@ -110,15 +110,13 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def may_be_similar(a: str, b: str) -> Column:
-    """Whether two entries of a shingle leave room for the required overlap.
+    """Whether two entries can be the first shingle that similar sets have in common.
 
-    ``a`` and ``b`` are suffixes of the entries' columns size, own (shingles
-    that no other set has, which come first) and position.
+    Then all of the required overlap lies from these positions on. ``a`` and
+    ``b`` are suffixes of the entries' columns size and position.
     """
-    size, own, position = ((F.col(c + a), F.col(c + b)) for c in ("size", "own", "position"))
-    before = F.least(*(p - o for p, o in zip(position, own)))
-    after = F.least(*(n - p for n, p in zip(size, position)))
-    return (before + after) * (SHARE + OF) >= (size[0] + size[1]) * SHARE
+    size, position = ((F.col(c + a), F.col(c + b)) for c in ("size", "position"))
+    return F.least(*(n - p for n, p in zip(size, position))) * (SHARE + OF) >= (size[0] + size[1]) * SHARE
 
 
 def sampled_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +232,6 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     A group is named by its smallest doc_id. Rows that repeat a doc_id count as documents.
     """
     numbered = with_unique_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    names = numbered.select("id", "doc_id")
-    return (
-        similar_groups(numbered.select("id", "text"))
-        .join(names, "id")
-        .select("doc_id", "n_shingles", F.min("doc_id").over(Window.partitionBy("component")).alias("component_id"))
-    )
+    groups = similar_groups(numbered.select("id", "text")).join(numbered.select("id", "doc_id"), "id")
+    names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(names, "component").select("doc_id", "n_shingles", "component_id")
