@@ -16,8 +16,9 @@ Two bias modes exist:
   it. A convolution then costs the same join and aggregate as in sparse
   mode: ``y = (b + sum(bg * w)) + sum((x - bg) * w)`` over stored ``x``.
 
-Parameter frames are small, bounded by the architecture, and joined by
-broadcast after a size check (see :mod:`cellnet.plans.model`). Every
+Parameter frames are small and joined by broadcast: a prepared model holds
+no more rows than its architecture has parameters (see
+:mod:`cellnet.plans.model`). Every
 grouping key contains ``image_index``, so a plan whose input is
 partitioned by image runs every layer without another exchange.
 """
@@ -61,18 +62,33 @@ def _relu_keep(value: F.Column, bg: F.Column | None) -> tuple[F.Column, F.Column
     return activated, activated != bg
 
 
+def _masks(outputs: int) -> list[str]:
+    """Names of the bitmask columns that tell which outputs were met: one per 64 outputs."""
+    return [f"_m{i}" for i in range(-(-outputs // 64))]
+
+
+def _any_met(outputs: int) -> list[F.Column]:
+    """Aggregates that merge the bitmasks of a group."""
+    return [F.bit_or(m).alias(m) for m in _masks(outputs)]
+
+
+def _is_met(output: int) -> str:
+    """SQL condition: this output was met."""
+    return f"(shiftright(_m{output // 64}, {output % 64}) & 1) = 1"
+
+
 def _weight_rows(kernel: DataFrame, keys: list[str], outputs: int) -> DataFrame:
     """One row per input key (tap and channel, or input unit) holding the
     weight of every output o as column ``_w{o}`` (zero where no row is
-    stored) and, for up to 64 outputs, a bitmask ``_m`` of the outputs
-    that have a stored weight."""
+    stored) and the outputs that have a stored weight as bitmasks."""
     entries = F.map_from_entries(F.collect_list(F.struct("_f", "_w")))
-    mask = F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), _f)")) if outputs <= 64 else F.lit(-1).cast("long")
-    grouped = kernel.where(F.col("_f").between(0, outputs - 1)).groupBy(*keys).agg(
-        entries.alias("_wm"), mask.alias("_m")
-    )
+    masks = [
+        F.expr(f"bit_or(CASE WHEN _f DIV 64 = {i} THEN shiftleft(1L, _f % 64) ELSE 0L END)").alias(m)
+        for i, m in enumerate(_masks(outputs))
+    ]
+    grouped = kernel.where(F.col("_f").between(0, outputs - 1)).groupBy(*keys).agg(entries.alias("_wm"), *masks)
     weights = [f"coalesce(element_at(_wm, {o}), CAST(0 AS DOUBLE)) AS _w{o}" for o in range(outputs)]
-    return grouped.selectExpr(*keys, *weights, "_m")
+    return grouped.selectExpr(*keys, *weights, *_masks(outputs))
 
 
 def _spread(agg: DataFrame, keys: list[str], outputs: int, out_col: str, use_mask: bool) -> DataFrame:
@@ -80,13 +96,10 @@ def _spread(agg: DataFrame, keys: list[str], outputs: int, out_col: str, use_mas
     the sums ``_s0.._s{n-1}``; outputs never met are dropped when
     ``use_mask``."""
     # One SQL expression per step keeps plan construction to a few calls.
-    cells = ", ".join(f"named_struct('{out_col}', {o}, '_s', _s{o})" for o in range(outputs))
-    rows = agg.selectExpr(*keys, "_m", f"explode(array({cells})) AS _o").selectExpr(
-        *keys, "_m", f"_o.{out_col} AS {out_col}", "_o._s AS _s"
-    )
-    if use_mask:
-        rows = rows.where(f"shiftright(_m, {out_col}) & 1 = 1")
-    return rows.drop("_m")
+    met = [_is_met(o) if use_mask else "true" for o in range(outputs)]
+    cells = ", ".join(f"named_struct('{out_col}', {o}, '_s', _s{o}, '_met', {met[o]})" for o in range(outputs))
+    rows = agg.selectExpr(*keys, f"explode(array({cells})) AS _o").where("_o._met")
+    return rows.selectExpr(*keys, f"_o.{out_col} AS {out_col}", "_o._s AS _s")
 
 
 def _send_to_windows(frame: DataFrame, kernel_size: int, out_h: int, out_w: int) -> DataFrame:
@@ -116,7 +129,8 @@ def conv2d_channel_partials(
 ) -> DataFrame:
     """Sparse-mode convolution sums split by input channel, before bias:
     one row per (image_index, dim1, dim2, input channel ``_kc``) with
-    ``_s0``..``_s{filters-1}`` and the bitmask ``_m`` of filters met.
+    ``_s0``..``_s{filters-1}``, null where no stored weight of the filter
+    is met.
 
     Adding the rows of a position over its channels gives the full sums;
     leaving one channel out gives the sums with that input removed.
@@ -132,10 +146,11 @@ def conv2d_channel_partials(
     )
     rows = _weight_rows(k, ["_ki", "_kj", "_kc"], filters)
     joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
-    return joined.groupBy("image_index", "dim1", "dim2", "_kc").agg(
-        *[F.expr(f"sum(value * _w{f}) AS _s{f}") for f in range(filters)],
-        F.bit_or("_m").alias("_m"),
+    sums = joined.groupBy("image_index", "dim1", "dim2", "_kc").agg(
+        *[F.expr(f"sum(value * _w{f}) AS _s{f}") for f in range(filters)], *_any_met(filters)
     )
+    met = [f"CASE WHEN {_is_met(f)} THEN _s{f} END AS _s{f}" for f in range(filters)]
+    return sums.selectExpr("image_index", "dim1", "dim2", "_kc", *met)
 
 
 def conv2d(
@@ -193,8 +208,7 @@ def conv2d(
 
     joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
     agg = joined.withColumn("_x", contribution).groupBy("image_index", "dim1", "dim2").agg(
-        *[F.expr(f"sum(_x * _w{f}) AS _s{f}") for f in range(filters)],
-        F.bit_or("_m").alias("_m"),
+        *[F.expr(f"sum(_x * _w{f}) AS _s{f}") for f in range(filters)], *_any_met(filters)
     )
     sums = _spread(agg, ["image_index", "dim1", "dim2"], filters, "channel", use_mask=not dense)
     out = sums.join(F.broadcast(base.withColumnRenamed("_f", "channel")), "channel")
@@ -310,7 +324,7 @@ def dense(
 
     weights = [f"_w{u}" for u in range(units)]
     joined = x.frame.join(F.broadcast(rows), F.col("dim1") == F.col("_d")).select(
-        "image_index", contribution.alias("_x"), *weights, "_m"
+        "image_index", contribution.alias("_x"), *weights, *_masks(units)
     )
     if dense_mode and image_ids is not None:
         # Every image of the set gets every unit: a zero row per image,
@@ -319,12 +333,11 @@ def dense(
             "image_index",
             F.lit(0.0).alias("_x"),
             *[F.lit(0.0).alias(w) for w in weights],
-            F.lit(0).cast("long").alias("_m"),
+            *[F.lit(0).cast("long").alias(m) for m in _masks(units)],
         )
         joined = joined.unionByName(grid)
     agg = joined.groupBy("image_index").agg(
-        *[F.expr(f"sum(_x * _w{u}) AS _s{u}") for u in range(units)],
-        F.bit_or("_m").alias("_m"),
+        *[F.expr(f"sum(_x * _w{u}) AS _s{u}") for u in range(units)], *_any_met(units)
     )
     sums = _spread(agg, ["image_index"], units, "_u", use_mask=not dense_mode)
     out = sums.join(F.broadcast(base), "_u")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cellnet.plans.ingest_sql import CURRENT_LABELS_CTE, WINNING_SCANS_CTE
-from cellnet.plans.scoring_sql import pass_ctes, with_ctes
+from cellnet.plans.scoring_sql import FORWARD_PASS_SQL, pass_ctes, with_ctes
 
 _EVAL = """
 eval_set AS (
@@ -341,3 +341,8 @@ FROM tagged GROUP BY model_id, layer_name, kind"""
 
 # Expected, present, missing and extra parameter keys per model layer.
 MODEL_COMPLETENESS_CHECK_SQL = _model_completeness_sql()
+
+# Probabilities of the full and the pruned model side by side.
+PRUNING_OUTPUTS_SQL = f"""
+SELECT image_index, digit, f.probability AS probability_0, p.probability AS probability_1
+FROM ({FORWARD_PASS_SQL}) f FULL JOIN ({PRUNED_FORWARD_PASS_SQL}) p USING (image_index, digit)"""

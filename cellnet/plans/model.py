@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 
 from cellnet.schemas import PARAMETER_KEY
 
-# Upper bound on the parameter rows joined by broadcast. The small network
-# has 2,158 parameters and the deep one 93,322; anything far beyond that
-# is joined with a shuffle instead.
-BROADCAST_PARAMETER_LIMIT = 2_000_000
-
 
 @dataclass(frozen=True)
 class Conv:
@@ -104,6 +99,21 @@ class Architecture:
             total += n
         return total
 
+    def has_parameter(self) -> F.Column:
+        """Condition on a parameter row: its coordinates lie in this network.
+
+        Coordinates that a parameter does not have must be null.
+        """
+        known = F.lit(False)
+        for (layer, kind), shape in self.parameter_shapes().items():
+            names = {1: ["filter_index"], 2: ["dim1", "filter_index"], 4: ["dim1", "dim2", "channel", "filter_index"]}
+            row = (F.col("layer_name") == layer) & (F.col("kind") == kind)
+            for name in ("filter_index", "dim1", "dim2", "channel"):
+                size = dict(zip(names[len(shape)], shape)).get(name)
+                row &= F.col(name).isNull() if size is None else F.col(name).between(0, size - 1)
+            known |= row
+        return known
+
     @property
     def output_units(self) -> int:
         return self.shapes()[-1][0]
@@ -169,23 +179,24 @@ def latest_parameters(weights: DataFrame, model_id: int | None = None) -> DataFr
 class Model:
     """An architecture with its parameter frame.
 
-    Call :meth:`prepared` once before scoring: it caches the parameters,
-    checks their size and marks them for broadcast when they are small
-    enough, so each task receives the parameters once.
+    Call :meth:`prepared` once before scoring: it caches the parameters
+    that the architecture can use. They are joined by broadcast, so their
+    number is checked against the architecture's once.
     """
 
     architecture: Architecture
     parameters: DataFrame
-    broadcast: bool = True
 
-    def prepared(self, limit: int = BROADCAST_PARAMETER_LIMIT) -> "Model":
-        params = self.parameters.select(*PARAMETER_KEY, F.col("weight").cast("double").alias("weight")).cache()
-        rows = params.count()
-        return Model(self.architecture, params, broadcast=rows <= limit)
+    def prepared(self) -> "Model":
+        used = self.parameters.where(self.architecture.has_parameter())
+        params = used.select(*PARAMETER_KEY, F.col("weight").cast("double").alias("weight")).cache()
+        rows, most = params.count(), self.architecture.parameter_count()
+        if rows > most:
+            raise ValueError(f"{rows} parameters for a network of {most}: keep one row per parameter")
+        return Model(self.architecture, params)
 
     def _part(self, layer: str, kind: str) -> DataFrame:
-        df = self.parameters.where((F.col("layer_name") == layer) & (F.col("kind") == kind))
-        return F.broadcast(df) if self.broadcast else df
+        return F.broadcast(self.parameters.where((F.col("layer_name") == layer) & (F.col("kind") == kind)))
 
     def kernel(self, layer: str) -> DataFrame:
         """Kernel rows of ``layer``. Rows with a null coordinate address no
@@ -207,7 +218,7 @@ class Model:
         Nothing is renumbered or retrained; later weights that read the
         removed channels simply find no input.
         """
-        return Model(self.architecture, prune_filters(self.parameters, layer, filters), self.broadcast)
+        return Model(self.architecture, prune_filters(self.parameters, layer, filters))
 
 
 def prune_filters(parameters: DataFrame, layer: str, filters: list[int]) -> DataFrame:

@@ -188,3 +188,11 @@ def test_enforced_range_refuses_bad_values(spark):
     bad = spark.createDataFrame([(1, 0, 0, 0, 0.5), (1, 0, 1, 0, 1.5)], MAP)
     with pytest.raises(Exception, match="out of range"):
         checks.enforce_value_range(bad).collect()
+
+
+def test_filters_beyond_the_64th_exist_only_where_a_stored_weight_is_met(spark):
+    x = spark.createDataFrame([(1, 0, 0, 0, 1.0)], MAP)
+    k = spark.createDataFrame([(3, 0, 0, 0, 2.0), (64, 0, 0, 0, 3.0), (65, 1, 1, 0, 5.0)], KERNEL)
+    b = spark.createDataFrame([(f, 1.0) for f in range(66)], BIAS)
+    out = L.conv2d(L.Activation(x, (3, 3, 1)), k, b, filters=66).frame
+    assert rows(out, "channel", "value") == [(3, 3.0), (64, 4.0)]
