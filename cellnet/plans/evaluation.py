@@ -231,12 +231,6 @@ def confidence_quantiles(spark: SparkSession, tables_dir: str, accuracy_: int =
     ).select("digit", "images", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
 
 
-def model_scores(spark: SparkSession, tables_dir: str, model_id: int = 1) -> DataFrame:
-    """Probabilities of a stored model (sparse mode)."""
-    inputs = load_scoring_inputs(spark, tables_dir, model_id)
-    return probabilities(logits(inputs.cells, inputs.model))
-
-
 def prediction_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every predicted digit (ties kept) of a labelled image beside its
     current label: image_index, digit, label."""
@@ -270,11 +264,14 @@ def misclassified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("image_index long, digit int, label int").parquet(report_path)
 
 
-def evaluate_store(spark: SparkSession, store: DataFrame, labels: DataFrame, model, report_path: str) -> DataFrame:
+def evaluate_store(
+    spark: SparkSession, images: DataFrame, store: DataFrame, labels: DataFrame, model, report_path: str
+) -> DataFrame:
     """Accuracy and loss per split of a model over an image store.
 
-    ``store`` holds sparse cells with their split, ``labels`` the label
-    table. The set is every labelled image of the store; each gets ten
+    ``images`` lists the images with their split, blank ones included,
+    ``store`` holds their sparse cells, ``labels`` the label table. The set
+    is every labelled image; each gets ten
     logits in dense bias mode. The metrics are written to
     ``report_path`` and returned as read back.
     """
@@ -283,7 +280,7 @@ def evaluate_store(spark: SparkSession, store: DataFrame, labels: DataFrame, mod
     from cellnet.sources import sinks
 
     n = scoring_partitions(spark)
-    images = store.select("image_index", "split").distinct().join(labels.select("image_index", "label"), "image_index")
+    images = images.select("image_index", "split").join(labels.select("image_index", "label"), "image_index")
     images = images.repartition(n, "image_index")
     cells = store.select("image_index", "dim1", "dim2", "channel", "value")
     z = score_packed(pack_cells(cells, images.select("image_index")), model)
@@ -308,7 +305,9 @@ def model_evaluate(spark: SparkSession, tables_dir: str, model_id: int = 1) -> D
     from cellnet.session import store_root
 
     root = store_root(spark, tables_dir)
-    store = ingest.ingest_images(spark, tables.digit_images(spark, tables_dir), root)
+    scans = tables.digit_images(spark, tables_dir)
+    store = ingest.ingest_images(spark, scans, root)
     labels = ingest.ingest_labels(spark, tables.digit_labels(spark, tables_dir), root)
     model = stored_model(tables.model_weights(spark, tables_dir), model_id).prepared()
-    return evaluate_store(spark, store, labels, model, os.path.join(root, "reports", f"evaluation_model={model_id}"))
+    report = os.path.join(root, "reports", f"evaluation_model={model_id}")
+    return evaluate_store(spark, ingest.winning_scans(scans), store, labels, model, report)
