@@ -160,8 +160,47 @@ def read(text: str) -> Wrapper:
     return [Group(tuple(g[1:].split(",")), s in ("+", "*"), s in ("?", "*")) for g, _, s in groups]
 
 
+def hidden_article(labels: list[str]) -> tuple[int, list[int]]:
+    """Text slots of the largest article inside elements marked as none, and the places of these elements."""
+    slots, best = 0, (0, [])
+    opened: list[tuple[str, int, int]] = []
+    for place, label in enumerate([*labels, "/"]):
+        name = label.rstrip("!")
+        if label == TEXT:
+            slots += 1
+        elif name[0] != "/":
+            if name not in OPEN_ENDED:
+                opened.append((name, place, slots))
+        elif name == "/" or any(name[1:] == x for x, _, _ in opened):
+            while opened:
+                ended, _, before = opened.pop()
+                if ended in ARTICLE and slots - before > best[0] and not any(x in ASIDE - {"form"} for x, _, _ in opened):
+                    marked = [at for x, at, _ in opened if labels[at] != x or x in ("form", "header")]
+                    best = (slots - before, marked) if marked else best
+                if ended == name[1:]:
+                    break
+    return best
+
+
 def typed(labels: list[str]) -> list[str]:
-    """The stream with its text slots typed by the elements that are open around them."""
+    """The stream with its text slots typed by the elements that are open around them.
+
+    Marks on the whole page, or on elements around its largest article, say
+    what else these hold; they don't make the article a menu or notice.
+    """
+    labels = [label.rstrip("!") if label in ("html!", "body!") else label for label in labels]
+    out = typed_as_marked(labels)
+    while True:
+        size, around = hidden_article(labels)
+        if size <= out.count(ARTICLE_TEXT) or size < out.count(OTHER_TEXT):
+            return out
+        for place in around:
+            labels[place] = "div"
+        out = typed_as_marked(labels)
+
+
+def typed_as_marked(labels: list[str]) -> list[str]:
+    """The stream with its text slots typed, where every mark counts."""
     out, aside, depth, skipped, article = [], "", 0, False, 0
     for label in labels:
         name = label.rstrip("!")

@@ -24,6 +24,21 @@ def test_main_texts(spark):
     assert found[10] == "just text < 5" and found[11] == found[12] == ""
 
 
+def test_marks_on_containers_keep_the_article():
+    article = '<article><p>One</p><p>Two</p><div class="share"><p>Share</p></div></article>'
+    comments = '<div id="comments"><article><p>First!</p></article></div>'
+    for page in (
+        f'<html class="nav"><body class="has-sidebar"><p>Site</p>{article}{comments}</body></html>',
+        f'<body><p>Site</p><div class="content with-sidebar">{article}{comments}</div></body>',
+        f'<body><form><header><section class="banner top">{article}</section></header></form>{comments}</body>',
+        f"<body>{article}{comments}</body>",
+    ):
+        assert w.main_text(page, None) == "One\n\nTwo"
+    assert w.main_text('<body class="sidebar"><p>Plain</p></body>', None) == "Plain"
+    teaser = '<body><p>A</p><p>B</p><div class="related"><article><p>Else</p></article></div></body>'
+    assert w.main_text(teaser, None) == "A\n\nB"
+
+
 def test_aligned_wrappers_match_both_sources():
     rng = random.Random(1)
     for _ in range(300):
