@@ -5,8 +5,9 @@ leading tokens, then by the tokens that a template keeps fixed. Numbers are
 always variable; in lines long enough to tell, so is either half of the line,
 which covers any fields that fall into one of the two. A template
 recurs if unrelated documents follow it. Copies of one document don't make
-their lines a template: documents count as unrelated if their other lines
-differ.
+their lines a template: documents count as unrelated if less than half of their
+other text is common. Lines found to recur no longer count as other text, so
+the search is repeated without them until it finds nothing new.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellnet.llm.documents import read_table, stored, whole_text
+from cellnet.llm.documents import read_table, small_enough, stored, whole_text
 
 LEADING_TOKENS = 2
 #: Shorter lines are kept: they recur by chance.
@@ -23,8 +24,12 @@ LEAST_TOKENS = 4
 LEAST_TOKENS_WITH_FIELDS = 16
 #: Unrelated documents that make a template.
 LEAST_DOCUMENTS = 3
-#: Share of a template's documents that must be unrelated.
-UNRELATED_SHARE = 0.5
+#: Smallest hashes of word triples by which lines and whole documents are compared.
+LINE_MARKS, TEXT_MARKS = 16, 64
+#: Documents with at least this share of their other text in common are copies.
+COPIED_SHARE = 0.5
+#: Rows of marks that may be broadcast.
+BROADCAST_MARKS = 50_000
 
 
 def line_templates(line: Column) -> Column:
@@ -45,9 +50,88 @@ def line_templates(line: Column) -> Column:
             )
         )
 
-    numberless = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)
     # As the variable of an outer function, the tokens are split once.
-    return F.element_at(F.transform(F.array(F.split(F.trim(numberless), " ")), templates), 1)
+    return F.element_at(F.transform(F.array(tokens_of(line)), templates), 1)
+
+
+def tokens_of(line: Column) -> Column:
+    """The line's tokens, with every number as 0."""
+    numberless = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)
+    return F.split(F.trim(numberless), " ")
+
+
+def line_marks(line: Column) -> Column:
+    """The smallest hashes of the line's word triples; an edited line keeps most of them."""
+
+    def marks(tokens: Column) -> Column:
+        triples = F.transform(tokens, lambda token, i: F.xxhash64(token, F.get(tokens, i + 1), F.get(tokens, i + 2)))
+        return F.slice(F.sort_array(triples), 1, LINE_MARKS)
+
+    empty = F.array().cast("array<bigint>")
+    return F.when(F.trim(line) == "", empty).otherwise(F.element_at(F.transform(F.array(tokens_of(line)), marks), 1))
+
+
+def copied(marks: Column, others: Column) -> Column:
+    """Whether two texts, given by their smallest marks, have most in common."""
+    compared = F.least(F.size(marks), F.size(others))
+    least = F.slice(F.sort_array(F.array_union(marks, others)), 1, compared)
+    common = F.size(F.array_intersect(least, F.array_intersect(marks, others)))
+    return ((F.size(marks) == 0) == (F.size(others) == 0)) & (common >= compared * COPIED_SHARE)
+
+
+def followed_by_unrelated(followed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Templates of ``followed`` that unrelated documents follow, judged by the text in ``lines``."""
+    texts = (
+        lines.join(followed.select("doc_id").distinct(), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks")))), 1, TEXT_MARKS).alias("text"))
+    )
+    left = stored(
+        followed.join(texts, "doc_id").select("template", "doc_id", F.array_except("text", "marks").alias("others")),
+        "followers",
+    )
+    # Set one document and its copies aside at a time; those of the last step are unrelated to all before.
+    for _ in range(LEAST_DOCUMENTS - 1):
+        first = left.groupBy("template").agg(F.min(F.struct("doc_id", "others")).alias("first"))
+        first = stored(first, "first-followers")
+        if first.count() <= BROADCAST_MARKS:
+            first = F.broadcast(first)
+        same = (F.col("doc_id") == F.col("first.doc_id")) | copied(F.col("others"), F.col("first.others"))
+        left = stored(left.join(first, "template").where(~same).drop("first"), "followers")
+    return left.select("template").distinct()
+
+
+def recurring_templates(followed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Templates in ``followed`` (doc_id, place, template) that unrelated documents follow.
+
+    ``texts`` has the lines (doc_id, place, line) of all documents.
+    """
+    shared = followed.groupBy("template").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
+    shared_lines = followed.join(shared.select("template"), "template", "left_semi")
+    enough = shared_lines.groupBy("template").agg(F.count_distinct("doc_id").alias("documents"))
+    enough = stored(enough.where(F.col("documents") >= LEAST_DOCUMENTS).select("template"), "shared-templates")
+    shared_lines = stored(shared_lines.join(small_enough(enough), "template", "left_semi"), "shared-lines")
+    # Only documents that share a line are compared.
+    compared = small_enough(stored(shared_lines.select("doc_id").distinct(), "compared"))
+    lines = texts.join(compared, "doc_id", "left_semi").select("doc_id", "place", line_marks(F.col("line")).alias("marks"))
+    lines = stored(lines, "marks")
+    own = lines.groupBy("doc_id", "place").agg(F.min("marks").alias("marks"))
+    followed = stored(shared_lines.join(own, ["doc_id", "place"]), "marked-lines")
+    recurring = stored(followed_by_unrelated(followed, lines), "recurring")
+    found = recurring
+    while not found.isEmpty():
+        gone = followed.join(recurring, "template", "left_semi").select("doc_id", "place").distinct()
+        # Only documents that lost a line can look less alike than before.
+        open_lines = followed.join(recurring, "template", "left_anti")
+        changed = open_lines.join(gone.select("doc_id").distinct(), "doc_id", "left_semi").select("template").distinct()
+        found = stored(
+            followed_by_unrelated(
+                open_lines.join(changed, "template", "left_semi"), lines.join(gone, ["doc_id", "place"], "left_anti")
+            ),
+            "recurring",
+        )
+        recurring = recurring.unionByName(found)
+    return recurring
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -57,36 +141,16 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     up empty. Rows are told apart by doc_id; rows that repeat one, or have
     none, lose the lines that any of them loses at the same place.
     """
-    texts = documents.select("doc_id", F.split(whole_text(), "\n").alias("lines"))
-    hashed = texts.select("doc_id", F.transform("lines", line_templates).alias("templates"))
-    exact = F.array_distinct(F.array_compact(F.transform("templates", lambda t: F.get(t, 0))))
-    lines = hashed.select("doc_id", "templates", F.array_sort(exact).alias("exact")).select(
-        "doc_id",
-        F.get("exact", 0).alias("least"),
-        F.get("exact", 1).alias("second"),
-        F.posexplode("templates").alias("place", "templates"),
-    )
-    # Documents are related if they share the least of their other lines.
-    relation = F.when(F.get("templates", 0) == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    followed = lines.select("doc_id", "place", relation.alias("relation"), F.explode("templates").alias("template"))
-    followed = stored(followed, "lines")
-    recurring = (
-        followed.groupBy("template", "relation")
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("unrelated"), F.sum("documents").alias("documents"))
-        .where(
-            (F.col("unrelated") >= LEAST_DOCUMENTS)
-            & (F.col("unrelated") >= F.col("documents") * UNRELATED_SHARE)
-        )
-        .select("template")
-    )
+    # Rows without a doc_id count as one document.
+    split = documents.select(F.struct("doc_id").alias("doc_id"), F.split(whole_text(), "\n").alias("lines"))
+    hashed = split.select("doc_id", F.posexplode(F.transform("lines", line_templates)).alias("place", "templates"))
+    followed = stored(hashed.select("doc_id", "place", F.explode("templates").alias("template")), "lines")
+    recurring = recurring_templates(followed, split.select("doc_id", F.posexplode("lines").alias("place", "line")))
     dropped = (
-        followed.select("doc_id", "place", "template")
-        .join(recurring, "template", "left_semi")
+        followed.join(small_enough(stored(recurring, "all-recurring")), "template", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("dropped_places"))
-        .withColumnRenamed("doc_id", "dropped_id")
+        .select(F.col("doc_id.doc_id").alias("dropped_id"), "dropped_places")
     )
     kept = F.filter(
         F.split(whole_text(), "\n"),

@@ -35,6 +35,26 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert found[20].text == found[21].text == ""
 
 
+def test_lines_of_unrelated_documents_go_despite_copies_and_repeats(spark):
+    def own(i, n):
+        return [" ".join(f"w{chr(97 + i)}{chr(97 + j)}{chr(97 + k)}" for k in range(12)) for j in range(n)]
+
+    repeated = "this line stands three times in each text"
+    outvoted = "this line stands in many copies of one text"
+    header = [f"common heading {c} above all texts of the site" for c in "abcdefghij"]
+    texts = [[repeated, *own(i, 3), repeated, repeated] for i in range(4)]
+    texts += [[outvoted, *own(i, 4)] for i in range(4, 8)] + [[outvoted, *own(7, 4)]] * 30
+    texts += [header + own(i, 5) for i in range(8, 20)]
+    edited = [own(20, 6) for _ in range(12)]
+    for i, lines in enumerate(edited):
+        lines[i % 6] += f" changed{'abcdefghijkl'[i]}"
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts + edited)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(table).collect()}
+    common = {repeated, outvoted, *header}
+    assert found == {i: [x for x in text.split("\n") if x not in common] for i, text in rows}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"xx": "lorem ipsum dolor sit amet", "yy": "quick brown foxes jump over"}
     rows = [(i, lang, " ".join(np.random.default_rng(i).permutation(words[lang].split() * 4))) for i, lang in enumerate(["xx", "yy"] * 10)]
