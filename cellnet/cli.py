@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from cellnet.plans import evaluation, ingest, layer_jobs, profiling, pruning, scoring, training
+from cellnet.plans import batch_scoring, evaluation, ingest, layer_jobs, profiling, pruning, scoring, trained_models, training
 from cellnet.session import build_session
 from cellnet.streaming import jobs as streaming
 
@@ -40,6 +40,10 @@ JOBS = {
     "stream-scores": streaming.stream_scoring,
     "train": training.model_fit,
     "train-deep": training.deep_model_fit,
+    "train-and-score": trained_models.train_store_score,
+    "select-network": trained_models.network_selection,
+    "prune-and-retrain": trained_models.prune_and_retrain,
+    "score-batches": batch_scoring.scoring_by_batch,
 }
 
 

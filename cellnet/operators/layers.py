@@ -62,6 +62,15 @@ def _relu_keep(value: F.Column, bg: F.Column | None) -> tuple[F.Column, F.Column
     return activated, activated != bg
 
 
+#: Outputs that one aggregate sums at once. Wider layers are summed in blocks of this many.
+BLOCK = 16
+
+
+def _blocks(outputs: int) -> list[str]:
+    """The key column of a wide layer's blocks; none if one block holds all outputs."""
+    return ["_block"] if outputs > BLOCK else []
+
+
 def _masks(outputs: int) -> list[str]:
     """Names of the bitmask columns that tell which outputs were met: one per 64 outputs."""
     return [f"_m{i}" for i in range(-(-outputs // 64))]
@@ -91,13 +100,26 @@ def _weight_rows(kernel: DataFrame, keys: list[str], outputs: int) -> DataFrame:
     return grouped.selectExpr(*keys, *weights, *_masks(outputs))
 
 
+def _block_rows(kernel: DataFrame, keys: list[str], outputs: int) -> DataFrame:
+    """:func:`_weight_rows` of each block of outputs: a row per input key and block."""
+    if not _blocks(outputs):
+        return _weight_rows(kernel, keys, outputs)
+    inside = kernel.where(F.col("_f").between(0, outputs - 1))
+    inside = inside.withColumn("_block", floor_div("_f", BLOCK)).withColumn("_f", F.col("_f") % BLOCK)
+    return _weight_rows(inside, [*keys, "_block"], BLOCK)
+
+
 def _spread(agg: DataFrame, keys: list[str], outputs: int, out_col: str, use_mask: bool) -> DataFrame:
-    """Rows (keys, out_col, _s) from one aggregated row per key holding
-    the sums ``_s0.._s{n-1}``; outputs never met are dropped when
-    ``use_mask``."""
+    """Rows (keys, out_col, _s) from one aggregated row per key, and block of
+    a wide layer, holding the sums ``_s0.._s{n-1}``; outputs never met are
+    dropped when ``use_mask``."""
     # One SQL expression per step keeps plan construction to a few calls.
-    met = [_is_met(o) if use_mask else "true" for o in range(outputs)]
-    cells = ", ".join(f"named_struct('{out_col}', {o}, '_s', _s{o}, '_met', {met[o]})" for o in range(outputs))
+    wide = bool(_blocks(outputs))
+    number = [f"CAST(_block * {BLOCK} + {o} AS INT)" if wide else str(o) for o in range(min(outputs, BLOCK))]
+    met = [_is_met(o) if use_mask else f"{n} < {outputs}" if wide else "true" for o, n in enumerate(number)]
+    cells = ", ".join(
+        f"named_struct('{out_col}', {n}, '_s', _s{o}, '_met', {met[o]})" for o, n in enumerate(number)
+    )
     rows = agg.selectExpr(*keys, f"explode(array({cells})) AS _o").where("_o._met")
     return rows.selectExpr(*keys, f"_o.{out_col} AS {out_col}", "_o._s AS _s")
 
@@ -175,7 +197,8 @@ def conv2d(
     it (its own position minus each tap, cropped to the output shape) and
     joined, on (tap, channel), to one row carrying that tap's weights for
     all filters. One aggregate per output position then sums every
-    filter at once, so the join emits K*K rows per cell, not K*K*F.
+    filter at once, so the join emits K*K rows per cell, not K*K*F. A layer
+    of more than ``BLOCK`` filters has a row and an aggregate per block.
     """
     h, w, _ = x.shape
     out_h, out_w = h - kernel_size + 1, w - kernel_size + 1
@@ -188,7 +211,8 @@ def conv2d(
         F.col("weight").cast("double").alias("_w"),
     )
     b = bias.select(F.col("filter_index").alias("_f"), F.col("weight").cast("double").alias("_b"))
-    rows = _weight_rows(k, ["_ki", "_kj", "_kc"], filters)
+    rows = _block_rows(k, ["_ki", "_kj", "_kc"], filters)
+    width = min(filters, BLOCK)
 
     if dense:
         bg_in = _background_or_zero(x.background, "channel").withColumnRenamed("channel", "_kc")
@@ -207,8 +231,8 @@ def conv2d(
         contribution = F.col("value")
 
     joined = _send_to_windows(x.frame, kernel_size, out_h, out_w).join(F.broadcast(rows), ["_ki", "_kj", "_kc"])
-    agg = joined.withColumn("_x", contribution).groupBy("image_index", "dim1", "dim2").agg(
-        *[F.expr(f"sum(_x * _w{f}) AS _s{f}") for f in range(filters)], *_any_met(filters)
+    agg = joined.withColumn("_x", contribution).groupBy("image_index", "dim1", "dim2", *_blocks(filters)).agg(
+        *[F.expr(f"sum(_x * _w{f}) AS _s{f}") for f in range(width)], *_any_met(width)
     )
     sums = _spread(agg, ["image_index", "dim1", "dim2"], filters, "channel", use_mask=not dense)
     out = sums.join(F.broadcast(base.withColumnRenamed("_f", "channel")), "channel")
@@ -304,7 +328,7 @@ def dense(
         F.col("filter_index").alias("_f"), F.col("dim1").alias("_d"), F.col("weight").cast("double").alias("_w")
     )
     b = bias.select(F.col("filter_index").alias("_u"), F.col("weight").cast("double").alias("_b"))
-    rows = _weight_rows(k, ["_d"], units)
+    rows = _block_rows(k, ["_d"], units)
     dense_mode = mode == DENSE
     if dense_mode:
         bg_in = _background_or_zero(x.background, "dim1").withColumnRenamed("dim1", "_d")
@@ -322,22 +346,25 @@ def dense(
         rows = rows.withColumn("_bg", F.lit(0.0))
         contribution = F.col("value")
 
-    weights = [f"_w{u}" for u in range(units)]
+    width, blocks = min(units, BLOCK), _blocks(units)
+    weights = [f"_w{u}" for u in range(width)]
     joined = x.frame.join(F.broadcast(rows), F.col("dim1") == F.col("_d")).select(
-        "image_index", contribution.alias("_x"), *weights, *_masks(units)
+        "image_index", *blocks, contribution.alias("_x"), *weights, *_masks(width)
     )
     if dense_mode and image_ids is not None:
         # Every image of the set gets every unit: a zero row per image,
         # merged with the stored inputs in the same aggregate.
+        every_block = [F.explode(F.sequence(F.lit(0), F.lit((units - 1) // BLOCK))).alias(b) for b in blocks]
         grid = image_ids.select(
             "image_index",
+            *every_block,
             F.lit(0.0).alias("_x"),
             *[F.lit(0.0).alias(w) for w in weights],
-            *[F.lit(0).cast("long").alias(m) for m in _masks(units)],
+            *[F.lit(0).cast("long").alias(m) for m in _masks(width)],
         )
         joined = joined.unionByName(grid)
-    agg = joined.groupBy("image_index").agg(
-        *[F.expr(f"sum(_x * _w{u}) AS _s{u}") for u in range(units)], *_any_met(units)
+    agg = joined.groupBy("image_index", *blocks).agg(
+        *[F.expr(f"sum(_x * _w{u}) AS _s{u}") for u in range(width)], *_any_met(width)
     )
     sums = _spread(agg, ["image_index"], units, "_u", use_mask=not dense_mode)
     out = sums.join(F.broadcast(base), "_u")

@@ -8,14 +8,16 @@ repartition to the probabilities has no further exchange.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellnet.operators import layers as L
-from cellnet.operators.cells import clean_cells, stored_image_ids
+from cellnet.operators.cells import batch_filter, clean_cells, stored_image_ids
 from cellnet.plans.model import DEEP, SMALL, Conv, Dense, Flatten, Model, Pool, stored_model
+from cellnet.plans.model_store import scoring_weights
 from cellnet.session import scoring_partitions
 from cellnet.sources import tables
 
@@ -34,6 +36,7 @@ def forward_stages(
     model: Model,
     mode: str = L.SPARSE,
     image_ids: DataFrame | None = None,
+    keep: Callable[[Stage], DataFrame] | None = None,
 ) -> list[Stage]:
     """Every stage of a pass, from the input cells to the logits.
 
@@ -41,7 +44,8 @@ def forward_stages(
     In dense mode ``image_ids`` (one image_index column) lists the images
     that must all get every logit, even those without a stored cell.
     Stage labels: input, then the layer names, with pool_1, pool_2, ...
-    for pools and flatten.
+    for pools and flatten. ``keep`` may store a stage's rows: later stages read
+    what it returns.
     """
     arch = model.architecture
     background = None
@@ -85,6 +89,8 @@ def forward_stages(
             label = layer.name
         else:
             raise TypeError(f"unknown layer {layer!r}")
+        if keep:
+            x = replace(x, frame=keep(Stage(i + 1, label, x)))
         stages.append(Stage(i + 1, label, x))
     return stages
 
@@ -114,13 +120,20 @@ def load_scoring_inputs(
     tables_dir: str,
     model_id: int = 1,
     deep: bool = False,
+    id_range: tuple[int, int] | None = None,
 ) -> ScoringInputs:
-    """Read pixel cells and model parameters of ``tables_dir``."""
+    """Read pixel cells and model parameters of ``tables_dir``.
+
+    The model may be a given or a stored one. ``id_range`` (both ends included)
+    limits the images; the condition reaches the Parquet scan.
+    """
     n = scoring_partitions(spark)
     raw = tables.pixel_cells(spark, tables_dir)
+    if id_range:
+        raw = batch_filter(raw, *id_range)
     cells = clean_cells(raw, n)
     ids = stored_image_ids(raw, n)
-    model = stored_model(tables.model_weights(spark, tables_dir), model_id, DEEP if deep else SMALL).prepared()
+    model = stored_model(scoring_weights(spark, tables_dir), model_id, DEEP if deep else SMALL).prepared()
     return ScoringInputs(cells, ids, model)
 
 

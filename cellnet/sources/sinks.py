@@ -28,6 +28,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists. Of several jobs that try at
+    once, one succeeds."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.createNewFile(hadoop_path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same run."""
     jvm = spark.sparkContext._jvm

@@ -112,7 +112,7 @@ def test_batches_are_full_and_in_id_order(spark, sf001):
 
 
 def test_fit_loss_falls_and_resume_matches(spark, sf001, tmp_path):
-    config = training.FitConfig(SMALL, epochs=3, batch_size=250, model_id=900)
+    config = training.FitConfig(SMALL, epochs=3, batch_size=250)
     history, straight = training.fit(spark, sf001, config, str(tmp_path / "straight"))
     assert all(np.isfinite([h["train_loss"], h["val_loss"]]).all() for h in history)
     assert history[-1]["train_loss"] < history[0]["train_loss"]
