@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,28 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: Bytes of text that a Python worker handles before it hands results back.
+BYTES_AT_A_TIME = 1 << 20
+
+
+def in_portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Runs of texts of about :data:`BYTES_AT_A_TIME` together; null counts as empty.
+
+    Results of a portion can go back to Spark before the next one is read, so
+    that a batch of long texts needs little memory.
+    """
+    portion, size = [], 0
+    for text in texts:
+        text = text or ""
+        if portion and size + len(text) > BYTES_AT_A_TIME:
+            yield portion
+            portion, size = [], 0
+        portion.append(text)
+        size += len(text)
+    if portion:
+        yield portion
+
+
 #: Rows of ids that may be broadcast; longer lists are joined with a shuffle.
 BROADCAST_IDS = 1_000_000
 

@@ -78,3 +78,31 @@ def likeness(first: Column, second: Column) -> Column:
         return pd.Series([hash_overlap(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
 
     return compare(first, second)
+
+
+def compared_fingerprints(text: Column, *others: Column) -> Column:
+    """Fingerprint of ``text``, and of each other text with its likeness to it.
+
+    A struct of ``fingerprint`` and ``others``, an array of ``fingerprint`` and
+    ``likeness``. Null counts as empty. One worker does it all, and texts that
+    the row before had too are not parsed again.
+    """
+
+    @pandas_udf("fingerprint string, others array<struct<fingerprint: string, likeness: double>>")
+    def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        before: dict[str, str] = {}
+        for columns in batches:
+            prints, likenesses = [], []
+            for row in zip(*columns):
+                now = {}
+                for t in row:
+                    t = t or ""
+                    if t not in now:
+                        now[t] = before[t] if t in before else smallest_hashes(phrases(t))
+                before = now
+                first, *rest = [now[t or ""] for t in row]
+                prints.append(first)
+                likenesses.append([{"fingerprint": o, "likeness": hash_overlap(first, o)} for o in rest])
+            yield pd.DataFrame({"fingerprint": prints, "others": pd.Series(likenesses, dtype=object)})
+
+    return compare(text, *others)

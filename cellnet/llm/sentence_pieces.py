@@ -15,12 +15,13 @@ import zlib
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import sentencepiece_model_pb2
 
-from cellnet.llm.documents import read_table, tokenizer_file, whole_text
+from cellnet.llm.documents import in_portions, read_table, tokenizer_file, whole_text
 
 SPACE = "▁"
 #: Words whose pieces a worker remembers before it starts afresh.
@@ -201,6 +202,28 @@ def decode_pieces(ids: Column, model: str) -> Column:
     return decode(ids)
 
 
+def restorable_pieces(text: Column, model: str) -> Column:
+    """Ids of ``text``, ending with the end id, and whether they decode to the
+    text: a struct of ``ids`` and ``restored``. Null counts as empty.
+
+    Both come from one worker, which holds the vocabulary once.
+    """
+    with open(model, "rb") as file:
+        definition = file.read()
+
+    @pandas_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = piece_table(definition)
+        for texts in batches:
+            for portion in in_portions(texts):
+                ids = [table.encode(t) for t in portion]
+                restored = [table.decode(i) == t for i, t in zip(ids, portion)]
+                arrays = pd.Series([np.array(i, dtype=np.int32) for i in ids], dtype=object)
+                yield pd.DataFrame({"ids": arrays, "restored": restored})
+
+    return encode(text)
+
+
 def piece_digests(text: Column, model: str) -> Column:
     """What an encoding and decoding of ``text`` gives, as digests.
 

@@ -27,12 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from sentencepiece import sentencepiece_model_pb2
 
-from cellnet.llm.documents import read_table, stored, tokenizer_file
+from cellnet.llm.documents import in_portions, read_table, stored, tokenizer_file
 from cellnet.llm.token_counts import WORD_PATTERN, byte_symbols
 
-#: Bytes of text that a task aligns at a time; a longer text is aligned alone.
-BYTES_AT_A_TIME = 1 << 20
-
 
 class Incidence(NamedTuple):
     """A 0/1 matrix in compressed rows: row i has ones at ``columns[starts[i]:starts[i + 1]]``."""
@@ -128,7 +125,10 @@ class Alignment:
 
 
 class ByteTokens:
-    """Encodes with a byte-level BPE vocabulary; special strings are plain text."""
+    """Encodes with a byte-level BPE vocabulary; special strings are plain text.
+
+    Such tokens always spell the text as it was.
+    """
 
     def __init__(self, definition: bytes):
         content = json.loads(definition)
@@ -142,12 +142,15 @@ class ByteTokens:
         )
         self.spelling = [spelling.get(i, b"") for i in range(max(spelling) + 1)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + t) for t in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [self.encoding.encode_to_numpy(" " + t) for t in texts]
 
 
 class PieceTokens:
-    """Encodes with a SentencePiece model that puts a space before every text."""
+    """Encodes with a SentencePiece model that puts a space before every text.
+
+    Texts that the pieces do not spell as they were have none.
+    """
 
     def __init__(self, definition: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(definition)
@@ -161,7 +164,11 @@ class PieceTokens:
         ]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.processor.encode(texts, num_threads=1)
+        spell = self.spelling.__getitem__
+        return [
+            ids if b"".join(map(spell, ids)) == b" " + text.encode("utf-8", "replace") else []
+            for text, ids in zip(texts, self.processor.encode(texts, num_threads=1))
+        ]
 
 
 _PAIRS: dict[int, tuple[ByteTokens, PieceTokens]] = {}
@@ -184,37 +191,21 @@ class Aligner:
         self.pieces = len(self.b.spelling)
         # Every id as text and what follows it in a list of groups.
         ids = range(max(len(self.a.spelling), self.pieces))
-        self.numerals = [f"{i}{after}" for after in ",|;" for i in ids]
-
-    def tokens(self, encoder, texts: list[str], wanted: list[bytes]) -> list[list[int]]:
-        """Ids of every text; none where the tokens' bytes are not those wanted."""
-        spell = encoder.spelling.__getitem__
-        return [
-            ids if b"".join(map(spell, ids)) == bytes_ else []
-            for ids, bytes_ in zip(encoder.encode(texts), wanted)
-        ]
+        self.numerals = np.array([f"{i}{after}" for after in ",|;" for i in ids], dtype=object)
 
     def align(self, texts: list[str]) -> tuple[Alignment, np.ndarray, np.ndarray, np.ndarray]:
         """The alignment of all texts one after the other, and where each text
         ends in it: as a byte offset, as a number of tokens of a, and of b."""
-        wanted = [b" " + t.encode("utf-8", "replace") if t else b"" for t in texts]
-        lists = []
-        filled = [i for i, t in enumerate(texts) if t]
-        some = [texts[i] for i in filled], [wanted[i] for i in filled]
-        for encoder in (self.a, self.b):
-            ids = [[] for _ in texts]
-            for i, found in zip(filled, self.tokens(encoder, *some)):
-                ids[i] = found
-            lists.append(ids)
-        pairs = [(a, b) if a and b else ([], []) for a, b in zip(*lists)]
-        sides, ends = [], []
-        for side, lengths in enumerate(self.lengths):
-            counts = np.fromiter((len(p[side]) for p in pairs), dtype=np.int64, count=len(pairs))
-            ids = np.array(list(chain.from_iterable(p[side] for p in pairs)), dtype=np.int64)
-            sides.append(TokenLists(ids, np.cumsum(lengths[ids])))
-            ends.append(np.cumsum(counts))
-        sizes = [len(w) if p[0] else 0 for w, p in zip(wanted, pairs)]
-        return Alignment(*sides), np.cumsum(sizes), *ends
+        filled = [t for t in texts if t]
+        found = zip(self.a.encode(filled), self.b.encode(filled))
+        nothing = np.zeros(0, dtype=np.int64), []
+        pairs = [next(found) if t else nothing for t in texts]
+        a_ids, b_ids = zip(nothing, *((a, b) if b else nothing for a, b in pairs))
+        ids = np.concatenate(a_ids).astype(np.int64), np.array(list(chain.from_iterable(b_ids)), dtype=np.int64)
+        sides = [TokenLists(i, np.cumsum(lengths[i])) for i, lengths in zip(ids, self.lengths)]
+        ends = [np.cumsum(list(map(len, side[1:])), dtype=np.int64) for side in (a_ids, b_ids)]
+        sizes = np.concatenate(([0], sides[0].ends))[ends[0]]
+        return Alignment(*sides), sizes, *ends
 
     def rows(self, texts: list[str]) -> pd.DataFrame:
         """What :func:`aligned_tokens` returns for these texts."""
@@ -226,7 +217,7 @@ class Aligner:
         groups = np.searchsorted(found.cuts, sizes, side="right")
         shared = np.concatenate(([0], np.cumsum(found.shared_group_links())))[a_ends]
         ids, kinds = found.listed_groups()
-        spelled = list(map(self.numerals.__getitem__, (ids + kinds * (len(self.numerals) // 3)).tolist()))
+        spelled = self.numerals[ids + kinds * (len(self.numerals) // 3)].tolist()
         listed, start = [], 0
         for end in (a_ends + b_ends).tolist():
             listed.append("".join(spelled[start:end])[:-1])
@@ -245,19 +236,6 @@ class Aligner:
         )
 
 
-def in_portions(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about :data:`BYTES_AT_A_TIME` together."""
-    portion, size = [], 0
-    for text in texts:
-        if portion and size + len(text) > BYTES_AT_A_TIME:
-            yield portion
-            portion, size = [], 0
-        portion.append(text)
-        size += len(text)
-    if portion:
-        yield portion
-
-
 def aligned_tokens(text: Column, vocabulary: str, model: str, digest: bool = False) -> Column:
     """Align the tokens of ``text`` under a byte-level vocabulary (a) and a SentencePiece model (b).
 
@@ -282,13 +260,12 @@ def aligned_tokens(text: Column, vocabulary: str, model: str, digest: bool = Fal
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*definitions)
         for texts in batches:
-            parts = []
-            for portion in in_portions([t or "" for t in texts]):
+            # Each portion goes back on its own: links take more room than the text.
+            for portion in in_portions(texts):
                 rows = aligner.rows(portion)
                 if digest:
                     rows["groups"] = [g and hashlib.sha256(g.encode()).hexdigest() for g in rows["groups"]]
-                parts.append(rows)
-            yield pd.concat(parts, ignore_index=True) if parts else aligner.rows([])
+                yield rows
 
     return align(text)
 

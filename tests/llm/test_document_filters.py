@@ -1,6 +1,7 @@
 """Contamination, recurring lines, languages, quality and fingerprints on small made-up tables."""
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellnet.llm import containment, language_id, line_templates, phrase_fingerprints, quality
@@ -86,3 +87,13 @@ def test_fingerprints_of_copies_and_others(spark, documents):
     overlap = phrase_fingerprints.hash_overlap
     assert overlap(prints[1], prints[2]) == overlap("", "") == 1
     assert overlap(prints[1], prints[3]) > 0.6 > overlap(prints[1], prints[4]) > overlap(prints[1], prints[5]) == 0
+
+
+def test_compared_fingerprints_equal_single_ones(documents):
+    texts = documents.withColumn("other", F.lag("text").over(Window.orderBy("doc_id")))
+    one, other = (phrase_fingerprints.fingerprint(F.col(c)) for c in ("text", "other"))
+    both = phrase_fingerprints.compared_fingerprints(F.col("text"), F.col("other"), F.col("text")).alias("c")
+    for r in texts.select(both, one.alias("one"), other.alias("other")).collect():
+        assert r.c.fingerprint == r.one == r.c.others[1].fingerprint
+        assert (r.c.others[0].fingerprint, r.c.others[1].likeness) == (r.other, 1.0)
+        assert r.c.others[0].likeness == phrase_fingerprints.hash_overlap(r.one, r.other)

@@ -46,5 +46,14 @@ def test_pieces_equal_the_library(spark, documents):
         assert row.back == (row.text or "")
 
 
+def test_ids_and_restored_texts_come_together(spark, documents):
+    path = tokenizer_file("piece_bpe_32k.model")
+    rows = documents.union(spark.createDataFrame([(99, "a ▁ b")], "doc_id long, text string"))
+    both = rows.select("text", sentence_pieces.restorable_pieces(F.col("text"), path).alias("p"))
+    ids = both.withColumn("ids", sentence_pieces.encode_pieces(F.col("text"), path)).collect()
+    assert all(r.p.ids == r.ids for r in ids)
+    assert [r.text for r in ids if not r.p.restored] == ["a ▁ b"]
+
+
 def test_vocabulary_folder_can_be_given():
     assert tokenizer_file("x.model", "folder") == os.path.join("folder", "x.model")
