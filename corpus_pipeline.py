@@ -46,11 +46,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add token ids, their number, and whether they decode to the document's text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return (
-        docs.withColumn("ids", sentence_pieces.encode_pieces(whole_text(), model))
-        .withColumn("n_tokens", F.size("ids").cast("long"))
-        .withColumn("restored", sentence_pieces.decode_pieces(F.col("ids"), model) == whole_text())
-        .drop("text")
+    pieces = sentence_pieces.restorable_pieces(whole_text(), model)
+    others = [c for c in docs.columns if c != "text"]
+    return docs.select(*others, pieces.alias("pieces")).select(
+        *others, "pieces.ids", F.size("pieces.ids").cast("long").alias("n_tokens"), "pieces.restored"
     )
 
 
