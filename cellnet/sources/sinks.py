@@ -28,6 +28,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def written_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written tables below ``path``, whose folders are named by number."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+    return [int(name) for name in names if name.isdigit() and table_exists(spark, os.path.join(path, name))]
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file; False if it exists. Of several jobs that try at
     once, one succeeds."""

@@ -2,9 +2,9 @@
 
 Scans and labels are read with Structured Streaming. Each micro-batch is
 validated (rejected rows go to a quarantine table) and appended to a log,
-one partition per batch. The current images, labels and predictions are
-views of the log with "latest wins" rules that do not depend on arrival
-order: a rescan captured later replaces an earlier one even if it arrives
+one partition per batch. The log is then merged into the table of current
+images, labels or predictions by "latest wins" rules that do not depend on
+arrival order: a rescan captured later replaces an earlier one even if it arrives
 first, late rows count like any other, and repeats change nothing.
 Progress is kept in the stream's checkpoint, and a replayed batch replaces
 its own partition, so a restart neither loses nor repeats rows.
@@ -21,13 +21,14 @@ from pyspark.sql.types import StructType
 
 from cellnet.operators import layers as L
 from cellnet.plans import ingest
+from cellnet.plans.incremental import model_version
 from cellnet.plans.model import SMALL, Model, stored_model
 from cellnet.plans.scoring import probabilities
 from cellnet.plans.vector_scoring import score_packed
 from cellnet.schemas import DIGIT_IMAGES, DIGIT_LABELS
 from cellnet.session import store_root
-from cellnet.sources import sinks, tables
-from cellnet.streaming.stores import write_batch_partition
+from cellnet.sources import tables
+from cellnet.streaming.stores import merged_log, write_batch_partition
 
 SCANS = "image_index long, split string, pixels array<int>, captured_at timestamp, scan long, batch_id long"
 PREDICTIONS = "image_index long, scan long, digit int, probability double, batch_id long"
@@ -62,11 +63,6 @@ def _run(rows: DataFrame, root: str, handler: Callable[[DataFrame, int], None])
     query.awaitTermination()
 
 
-def _log(spark: SparkSession, root: str, name: str, ddl: str) -> DataFrame:
-    schema = spark.createDataFrame([], ddl).schema
-    return sinks.read_table_at(spark, os.path.join(root, name), schema).drop("batch_id")
-
-
 def latest_candidates(scans: DataFrame) -> DataFrame:
     """Per image, every distinct valid scan at its latest captured_at
     (null ranks lowest): one row normally, several on a tie.
@@ -108,7 +104,7 @@ def _log_scans(spark: SparkSession, tables_dir: str, root: str, files: int, mode
         batch.unpersist()
 
     _run(_stream(spark, tables_dir, "digit_images", DIGIT_IMAGES, files), root, append)
-    return winners_of(latest_candidates(_log(spark, root, "scans", SCANS)))
+    return winners_of(merged_log(spark, os.path.join(root, "scans"), SCANS, latest_candidates))
 
 
 def _scored(scans: DataFrame, model: Model) -> DataFrame:
@@ -137,11 +133,15 @@ def stream_scoring(
 
 
 def _stream_predictions(spark: SparkSession, tables_dir: str, model_id: int, files: int) -> DataFrame:
-    root = os.path.join(store_root(spark, tables_dir), f"prediction_log_model={model_id}")
     model = stored_model(tables.model_weights(spark, tables_dir), model_id, SMALL).prepared()
+    # A model whose weights changed scores every scan anew, into a log of its own.
+    log = f"prediction_log_model={model_id}_version={model_version(model)}"
+    root = os.path.join(store_root(spark, tables_dir), log)
     winners = _log_scans(spark, tables_dir, root, files, model).select("image_index", "scan", "captured_at")
     # A scan that arrived in two batches was scored twice, with one result.
-    scored = _log(spark, root, "predictions", PREDICTIONS).dropDuplicates(["image_index", "scan"])
+    scored = merged_log(
+        spark, os.path.join(root, "predictions"), PREDICTIONS, lambda rows: rows.dropDuplicates(["image_index", "scan"])
+    )
     return winners.join(scored, ["image_index", "scan"])
 
 
@@ -175,9 +175,13 @@ def stream_label_upsert(spark: SparkSession, tables_dir: str, files: int = FILES
         deciding.unpersist()
 
     _run(_stream(spark, tables_dir, "digit_labels", DIGIT_LABELS, files), root, append)
-    newest = F.max_by(F.struct("label", "labeled_at", "valid"), F.col("labeled_at"))
-    current = _log(spark, root, "labels", LABELS).groupBy("image_index").agg(newest.alias("newest"))
-    return current.where("newest.valid").select("image_index", "newest.label", "newest.labeled_at")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct("label", "labeled_at", "valid"), F.col("labeled_at"))
+        return rows.groupBy("image_index").agg(row.alias("newest")).select("image_index", "newest.*")
+
+    current = merged_log(spark, os.path.join(root, "labels"), LABELS, newest)
+    return current.where("valid").select("image_index", "label", "labeled_at")
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str, files: int = FILES_PER_BATCH) -> DataFrame:
@@ -195,8 +199,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str, files: int = FILE
 
     _run(_stream(spark, tables_dir, "digit_images", DIGIT_IMAGES, files), root, append)
     return (
-        _log(spark, root, "captures", CAPTURES)
-        .distinct()
+        merged_log(spark, os.path.join(root, "captures"), CAPTURES, DataFrame.distinct)
         .groupBy(F.window("captured_at", "1 hour"), "split")
         .agg(F.count(F.lit(1)).alias("scans"))
         .select(F.col("window.start").alias("window_start"), "split", "scans")

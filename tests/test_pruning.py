@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from cellnet.operators import layers as L
-from cellnet.plans import incremental, ingest, pruning
+from cellnet.plans import evaluation, incremental, ingest, pruning
 from cellnet.plans.model import stored_model
-from cellnet.plans.scoring import load_scoring_inputs, predictions, score
+from cellnet.plans.scoring import load_scoring_inputs, logits, predictions, score
 from cellnet.session import scratch_path
 from cellnet.sources import tables
 
@@ -35,3 +35,15 @@ def test_a_changed_model_makes_every_stored_prediction_stale(spark, sf0001):
     assert incremental.stale_or_missing(winners, table, incremental.model_version(first)).isEmpty()
     stale = incremental.stale_or_missing(winners, table, incremental.model_version(second))
     assert stale.count() == winners.count() == table.select(F.count("image_index")).first()[0]
+
+
+def test_pruning_order_starts_at_the_full_model_and_removes_the_least_useful_filter(spark, sf0001):
+    rows = pruning.pruning_order(spark, sf0001, steps=2).collect()
+    assert [r.step for r in rows] == [0, 1, 2] and len({r.filter_index for r in rows}) == 3
+    assert abs(rows[0].loss - evaluation.cross_entropy(spark, sf0001).first().loss) < 1e-9
+    inputs = load_scoring_inputs(spark, sf0001)
+    labels = evaluation.evaluation_set(spark, sf0001, inputs)
+    for f in {rows[1].filter_index, 0, 3}:
+        z = logits(inputs.cells, inputs.model.without_filters("conv2d", [f]), L.DENSE, inputs.image_ids)
+        loss = evaluation.image_losses(z, labels).agg(F.avg("loss")).first()[0]
+        assert loss > rows[1].loss - 1e-9 and (f != rows[1].filter_index or abs(loss - rows[1].loss) < 1e-9)

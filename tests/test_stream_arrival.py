@@ -6,8 +6,11 @@ import time
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cellnet.plans import ingest_sql
+from cellnet.plans.model import SMALL
+from cellnet.plans.training import initial_layers, trained_parameters
 from cellnet.schemas import DIGIT_IMAGES
 from cellnet.streaming import jobs, jobs_sql
 from compare import assert_same_rows, duckdb_frame
@@ -73,3 +76,18 @@ def test_table_folders_ties_and_blank_rescans(spark, tmp_path):
     spark.createDataFrame([_scan(1, 8, 1), _scan(2, 0, 2)], DIGIT_IMAGES).write.mode("append").parquet(folder)
     stored = jobs.stream_image_ingest(spark, str(tmp_path), files=1)
     assert {r.image_index for r in stored.select("image_index").distinct().collect()} == {3}
+
+
+def test_new_weights_renew_every_streamed_prediction(spark, tmp_path):
+    spark.createDataFrame([_scan(i, 20 * i, 1) for i in range(1, 9)], DIGIT_IMAGES).write.parquet(
+        str(tmp_path / "digit_images.parquet")
+    )
+    found = []
+    for seed in (3, 4):  # random weights stand in for trained ones
+        layers, _ = initial_layers(SMALL, seed)
+        weights = trained_parameters(spark, layers).withColumn("weight", F.col("weight").cast("float"))
+        weights = weights.selectExpr("1L AS model_id", "*", "timestamp_seconds(0) AS written_at")
+        weights.write.mode("overwrite").parquet(str(tmp_path / "model_weights.parquet"))
+        found.append({r.image_index: r.probability for r in jobs.stream_scoring(spark, str(tmp_path)).collect()})
+    assert len(found[0]) == len(found[1]) == 8
+    assert all(found[0][image] != found[1][image] for image in found[0])
