@@ -34,6 +34,8 @@ INLINE = frozenset(
 )
 #: Elements that may end without an end tag; they last until the next block.
 OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6 hr".split())
+#: Elements without content, which have no end tag.
+VOID = frozenset("area base basefont col embed frame input link meta param source track".split())
 #: Elements that never hold article text.
 ASIDE = frozenset(
     "head title nav footer aside form button select dialog menu iframe object svg template".split()
@@ -42,7 +44,7 @@ ASIDE = frozenset(
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|comments?|respond|sidebar"
     r"|nav|navbar|navigation|menu|footer|masthead|cookies?|consent|notices?|alert|newsletter|subscribe"
-    r"|social|share|sharing|related|breadcrumbs?|pagination|popup|modal|disqus)(?:$|[\s_-])",
+    r"|social|share|sharing|related(?:[_-](?:posts?|articles?|links?|stories|content))?|breadcrumbs?|pagination|popup|modal|disqus)(?:$|[\s_-])(?<!related-)(?<!related_)",
     re.IGNORECASE,
 )
 ARTICLE = frozenset(["article", "main"])
@@ -58,11 +60,21 @@ BROADCAST_CHARACTERS = 32_000_000
 DEALS = 16
 
 
+def names_in(attributes: str) -> str:
+    """The class, id and role of a tag, given its attributes."""
+    return " ".join("".join(found) for found in NAMES.findall(attributes))
+
+
 def blocks(page: str) -> tuple[list[str], list[str]]:
-    """The page's stream of block tags and text slots, and the texts of the slots."""
+    """The page's stream of block tags and text slots, and the texts of the slots.
+
+    Marked elements inside a line, such as an advert in a span, are left out
+    up to their end or that of the block.
+    """
     labels: list[str] = []
     texts: list[str] = []
     pending, at = [], 0
+    marked, depth = "", 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -72,21 +84,33 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         pending.clear()
 
     for match in MARKUP.finditer(page):
-        pending.append(page[at : match.start()])
+        if not marked:
+            pending.append(page[at : match.start()])
         at = match.end()
         name = (match[3] or "").lower()
         if name == "br":
             pending.append(" ")
-        if not name or name in INLINE:
+        if not name:
+            continue
+        if name in INLINE:
+            if marked:
+                depth += (name == marked) * (-1 if match[2] else 1)
+                marked = marked if depth else ""
+            elif match[4] and not match[2] and name not in ("br", "img", "wbr") and ASIDE_WORDS.search(names_in(match[4])):
+                marked, depth = name, 1
             continue
         close()
+        marked = ""
+        if name in VOID:
+            continue
         if match[2]:
             if name not in OPEN_ENDED:
                 labels.append("/" + name)
         else:
-            named = " ".join("".join(found) for found in NAMES.findall(match[4])) if match[4] else ""
+            named = names_in(match[4]) if match[4] else ""
             labels.append(name + "!" if named and ASIDE_WORDS.search(named) else name)
-    pending.append(page[at:])
+    if not marked:
+        pending.append(page[at:])
     close()
     return typed(labels), texts
 

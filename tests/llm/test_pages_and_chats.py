@@ -39,6 +39,16 @@ def test_marks_on_containers_keep_the_article():
     assert w.main_text(teaser, None) == "A\n\nB"
 
 
+def test_only_marked_parts_of_an_article_go():
+    for inner in (
+        '<p>One</p><input class="search menu"><embed class="banner" src="x"><p>Two</p>',
+        '<p>One <span class="advert">Buy <span>now</span></span></p><p>Two<a class="share" href="/">Share</a></p>',
+        '<p>One</p><section class="related-work"><p>Two</p></section><div class="related-posts"><p>Else</p></div>',
+        '<p>One<span class="advert">never closed</p><p>Two</p><div class="related"><p>Else</p></div>',
+    ):
+        assert w.main_text(f"<body><article>{inner}</article></body>", None) == "One\n\nTwo"
+
+
 def test_aligned_wrappers_match_both_sources():
     rng = random.Random(1)
     for _ in range(300):
