@@ -76,12 +76,16 @@ def small_enough(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def with_unique_ids(documents: DataFrame) -> DataFrame:
-    """Add ``id``: doc_id, or a number of its own for each row if any doc_id is null or repeats.
+def unique_ids(documents: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that tells rows apart, and return its name, which no other column has or begins with.
 
+    It holds doc_id, or a number of its own for each row if any doc_id is null or repeats.
     In the latter case the rows are stored with their numbers, so that these stay the same.
     """
+    name = "row_id"
+    while any(c.lower().startswith(name) for c in documents.columns):
+        name += "_"
     counts = documents.groupBy("doc_id").count().where("doc_id is null or count > 1")
     if counts.isEmpty():
-        return documents.withColumn("id", F.col("doc_id"))
-    return stored(documents.withColumn("id", F.monotonically_increasing_id()), "numbered")
+        return documents.withColumn(name, F.col("doc_id")), name
+    return stored(documents.withColumn(name, F.monotonically_increasing_id()), "numbered"), name

@@ -1,13 +1,14 @@
-"""Removal of lines that follow a template found in many documents.
-
-Lines are sorted into a tree of fixed depth: by number of tokens, then by their
-leading tokens, then by the tokens that a template keeps fixed. Numbers are
-always variable; in lines long enough to tell, so is either half of the line,
-which covers any fields that fall into one of the two. A template
-recurs if unrelated documents follow it. Copies of one document don't make
-their lines a template: documents count as unrelated if less than half of their
-other text is common. Lines found to recur no longer count as other text, so
-the search is repeated without them until it finds nothing new.
+"""Removal of lines and sentences that follow a template found in many documents.
+
+A part is a line, or a sentence where a line has several, so that a passage is
+found inside longer lines too. Parts are sorted into a tree of fixed depth: by
+number of tokens, then by their leading tokens and the last one. Within a leaf,
+a place keeps the tokens that many parts have there; other tokens are variable
+fields. Numbers are always variable.
+
+A template recurs if unrelated documents follow it. Copies of one document don't
+make their parts a template: every document that follows it is compared with the
+first one, and counts if less than two thirds of their other text is common.
 """
 
 from __future__ import annotations
@@ -15,154 +16,174 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellnet.llm.documents import read_table, small_enough, stored, whole_text
-
-LEADING_TOKENS = 2
-#: Shorter lines are kept: they recur by chance.
-LEAST_TOKENS = 4
-#: Shorter lines vary in numbers only.
-LEAST_TOKENS_WITH_FIELDS = 16
-#: Unrelated documents that make a template.
-LEAST_DOCUMENTS = 3
-#: Smallest hashes of word triples by which lines and whole documents are compared.
-LINE_MARKS, TEXT_MARKS = 16, 64
-#: Documents with at least this share of their other text in common are copies.
-COPIED_SHARE = 0.5
+from cellnet.llm.documents import read_table, small_enough, stored, unique_ids, whole_text
+
+#: What ends a sentence inside a line.
+SENTENCE_END = r"(?<=[.!?]) "
+#: Parts of fewer tokens, and templates with fields, recur by chance and need more documents.
+TELLING_TOKENS = 6
+#: Unrelated documents that make a template, for telling parts and for others.
+LEAST_DOCUMENTS, LEAST_DOCUMENTS_BY_CHANCE = 2, 10
+#: A template with fields keeps at least this share of its tokens.
+FIXED_SHARE = 0.6
+#: Smallest hashes of word triples by which documents are compared.
+TEXT_MARKS = 128
+#: Documents that have this share of the shorter one's other text in common are copies.
+COPIED_SHARE = 2 / 3
 #: Rows of marks that may be broadcast.
 BROADCAST_MARKS = 50_000
 
 
-def line_templates(line: Column) -> Column:
-    """Hashes of the templates that a line may follow, as an array; empty for short lines."""
+def numberless(text: Column) -> Column:
+    """The text with every number as 0."""
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[0-9]+", "0")).otherwise(text)
 
-    def templates(tokens: Column) -> Column:
-        count, lead = F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)
-        half = F.floor(count / 2).cast("int")
-        return (
-            F.when(count < LEAST_TOKENS, F.array().cast("array<bigint>"))
-            .when(count < LEAST_TOKENS_WITH_FIELDS, F.array(F.xxhash64(count, lead, tokens)))
-            .otherwise(
-                F.array(
-                    F.xxhash64(count, lead, tokens),
-                    F.xxhash64(count, lead, F.lit("first"), F.slice(tokens, 1, half)),
-                    F.xxhash64(count, lead, F.lit("second"), F.slice(tokens, half + 1, count)),
-                )
-            )
-        )
 
-    # As the variable of an outer function, the tokens are split once.
-    return F.element_at(F.transform(F.array(tokens_of(line)), templates), 1)
+def text_parts(documents: DataFrame) -> DataFrame:
+    """(doc, part, leaf, size, words) of every part that isn't blank; ``part`` and ``leaf`` are hashes."""
+    split = F.array_distinct(F.split(numberless(F.col("text")), "\n|" + SENTENCE_END))
+    parts = documents.select("doc", F.explode(split).alias("words"))
+    tokens = F.split("words", " ")
+    return parts.where(F.trim("words") != "").select(
+        "doc",
+        F.xxhash64("words").alias("part"),
+        F.xxhash64(F.size(tokens), F.get(tokens, F.lit(0)), F.get(tokens, F.lit(1)), F.element_at(tokens, -1)).alias("leaf"),
+        F.size(tokens).alias("size"),
+        "words",
+    )
 
 
-def tokens_of(line: Column) -> Column:
-    """The line's tokens, with every number as 0."""
-    numberless = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)
-    return F.split(F.trim(numberless), " ")
+def templates_with_fields(parts: DataFrame) -> DataFrame:
+    """(part, template) of parts that differ from others of their leaf in a few places only."""
+    leaves = parts.where(F.col("size") > 3).groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("parts"), F.min("part").alias("a"), F.max("part").alias("b")
+    )
+    crowded = stored(leaves.where((F.col("parts") >= LEAST_DOCUMENTS_BY_CHANCE) & (F.col("a") != F.col("b"))).select("leaf"), "leaves")
+    members = parts.join(small_enough(crowded), "leaf", "left_semi").groupBy("leaf", "part", "size").agg(F.first("words").alias("words"))
+    tokens = stored(members.select("leaf", "part", "size", F.posexplode(F.split("words", " ")).alias("place", "token")), "tokens")
+    common = tokens.groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("parts"))
+    common = stored(common.where(F.col("parts") >= LEAST_DOCUMENTS_BY_CHANCE).drop("parts"), "common-tokens")
+    kept = tokens.join(small_enough(common), ["leaf", "place", "token"], "left_semi")
+    fixed = kept.groupBy("leaf", "part", "size").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("fixed"))
+    return fixed.where(F.size("fixed") >= F.col("size") * FIXED_SHARE).select("part", F.xxhash64("leaf", "fixed").alias("template"))
 
 
-def line_marks(line: Column) -> Column:
-    """The smallest hashes of the line's word triples; an edited line keeps most of them."""
+def text_marks(text: Column) -> Column:
+    """The text's number of words, and number and smallest hashes of its distinct word triples."""
 
-    def marks(tokens: Column) -> Column:
-        triples = F.transform(tokens, lambda token, i: F.xxhash64(token, F.get(tokens, i + 1), F.get(tokens, i + 2)))
-        return F.slice(F.sort_array(triples), 1, LINE_MARKS)
+    def triples(tokens: Column) -> Column:
+        hashes = F.transform(tokens, lambda t, i: F.xxhash64(t, F.get(tokens, i + 1), F.get(tokens, i + 2)))
+        return F.struct(F.size(tokens).alias("words"), F.array_distinct(hashes).alias("all"))
 
-    empty = F.array().cast("array<bigint>")
-    return F.when(F.trim(line) == "", empty).otherwise(F.element_at(F.transform(F.array(tokens_of(line)), marks), 1))
+    def smallest(found: Column) -> Column:
+        least = F.slice(F.sort_array(found["all"]), 1, TEXT_MARKS)
+        return F.struct(found["words"].alias("words"), F.size(found["all"]).alias("size"), least.alias("least"))
 
+    # As variables of outer functions, the tokens and triples are computed once.
+    tokens = F.array(F.split(numberless(text), r"\s+"))
+    return F.element_at(F.transform(F.transform(tokens, triples), smallest), 1)
 
-def copied(marks: Column, others: Column) -> Column:
-    """Whether two texts, given by their smallest marks, have most in common."""
-    compared = F.least(F.size(marks), F.size(others))
-    least = F.slice(F.sort_array(F.array_union(marks, others)), 1, compared)
-    common = F.size(F.array_intersect(least, F.array_intersect(marks, others)))
-    return ((F.size(marks) == 0) == (F.size(others) == 0)) & (common >= compared * COPIED_SHARE)
 
+def common_share(marks: Column, others: Column) -> Column:
+    """Estimated share of the shorter text's word triples that the other text has too, from their marks."""
+    union = F.slice(F.sort_array(F.array_union(marks["least"], others["least"])), 1, TEXT_MARKS)
+    both = F.array_intersect(marks["least"], others["least"])
+    similarity = F.size(F.array_intersect(union, both)) / F.size(union)
+    return similarity / (1 + similarity) * (marks["size"] + others["size"]) / F.least(marks["size"], others["size"])
 
-def followed_by_unrelated(followed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Templates of ``followed`` that unrelated documents follow, judged by the text in ``lines``."""
-    texts = (
-        lines.join(followed.select("doc_id").distinct(), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks")))), 1, TEXT_MARKS).alias("text"))
-    )
-    left = stored(
-        followed.join(texts, "doc_id").select("template", "doc_id", F.array_except("text", "marks").alias("others")),
-        "followers",
+
+def compared_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``pairs`` (doc, first, shared) that may be unrelated.
+
+    ``shared`` is the number of words in whole parts that both have; where it says
+    more than the estimate, as for a short text inside a long one, it counts. ``excess`` is by how many words they have more in
+    common than unrelated texts may; copies of doc mostly have the same ``key``.
+    """
+    compared = stored(pairs.select("doc").union(pairs.select("first")).distinct(), "compared")
+    marks = documents.join(small_enough(compared), "doc", "left_semi").select("doc", text_marks(F.col("text")).alias("marks"))
+    marks = stored(marks, "marks")
+    firsts = stored(pairs.select("first").distinct(), "firsts")
+    firsts_marks = marks.join(small_enough(firsts), F.col("doc") == F.col("first"), "left_semi")
+    firsts_marks = firsts_marks.select(F.col("doc").alias("first"), F.col("marks").alias("others"))
+    if firsts.count() <= BROADCAST_MARKS:
+        firsts_marks = F.broadcast(firsts_marks)
+    words = F.least("marks.words", "others.words")
+    share = F.greatest(F.col("shared") / words, common_share(F.col("marks"), F.col("others")))
+    return (
+        pairs.join(marks, "doc")
+        .join(firsts_marks, "first")
+        .select("doc", "first", words.alias("words"), share.alias("share"), F.get("marks.least", F.lit(0)).alias("key"))
+        .where("share < 1")
+        .select("doc", "first", "key", ((F.col("share") - COPIED_SHARE) * F.col("words")).alias("excess"))
     )
-    # Set one document and its copies aside at a time; those of the last step are unrelated to all before.
-    for _ in range(LEAST_DOCUMENTS - 1):
-        first = left.groupBy("template").agg(F.min(F.struct("doc_id", "others")).alias("first"))
-        first = stored(first, "first-followers")
-        if first.count() <= BROADCAST_MARKS:
-            first = F.broadcast(first)
-        same = (F.col("doc_id") == F.col("first.doc_id")) | copied(F.col("others"), F.col("first.others"))
-        left = stored(left.join(first, "template").where(~same).drop("first"), "followers")
-    return left.select("template").distinct()
 
 
-def recurring_templates(followed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Templates in ``followed`` (doc_id, place, template) that unrelated documents follow.
+def recurring_parts(documents: DataFrame) -> DataFrame:
+    """(doc, part) of all parts that follow a recurring template.
 
-    ``texts`` has the lines (doc_id, place, line) of all documents.
+    ``documents`` has the columns doc, unique and not null, and text, not null.
     """
-    shared = followed.groupBy("template").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
-    shared_lines = followed.join(shared.select("template"), "template", "left_semi")
-    enough = shared_lines.groupBy("template").agg(F.count_distinct("doc_id").alias("documents"))
-    enough = stored(enough.where(F.col("documents") >= LEAST_DOCUMENTS).select("template"), "shared-templates")
-    shared_lines = stored(shared_lines.join(small_enough(enough), "template", "left_semi"), "shared-lines")
-    # Only documents that share a line are compared.
-    compared = small_enough(stored(shared_lines.select("doc_id").distinct(), "compared"))
-    lines = texts.join(compared, "doc_id", "left_semi").select("doc_id", "place", line_marks(F.col("line")).alias("marks"))
-    lines = stored(lines, "marks")
-    own = lines.groupBy("doc_id", "place").agg(F.min("marks").alias("marks"))
-    followed = stored(shared_lines.join(own, ["doc_id", "place"]), "marked-lines")
-    recurring = stored(followed_by_unrelated(followed, lines), "recurring")
-    found = recurring
-    while not found.isEmpty():
-        gone = followed.join(recurring, "template", "left_semi").select("doc_id", "place").distinct()
-        # Only documents that lost a line can look less alike than before.
-        open_lines = followed.join(recurring, "template", "left_anti")
-        changed = open_lines.join(gone.select("doc_id").distinct(), "doc_id", "left_semi").select("template").distinct()
-        found = stored(
-            followed_by_unrelated(
-                open_lines.join(changed, "template", "left_semi"), lines.join(gone, ["doc_id", "place"], "left_anti")
-            ),
-            "recurring",
-        )
-        recurring = recurring.unionByName(found)
-    return recurring
+    parts = stored(text_parts(documents), "parts")
+    telling = F.when(F.col("size") >= TELLING_TOKENS, LEAST_DOCUMENTS).otherwise(LEAST_DOCUMENTS_BY_CHANCE)
+    fields = stored(templates_with_fields(parts), "fields")
+    followed = parts.select("doc", "part", F.col("part").alias("template"), "size", telling.alias("needed")).unionByName(
+        parts.join(small_enough(fields), "part").select("doc", "part", "template", "size", F.lit(LEAST_DOCUMENTS_BY_CHANCE).alias("needed"))
+    )
+    followers = followed.groupBy("template", "needed").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("documents")
+    )
+    shared = stored(
+        followers.where((F.col("first") != F.col("last")) & (F.col("documents") >= F.col("needed"))).select("template", "first"), "shared"
+    )
+    followed = stored(followed.join(small_enough(shared), "template"), "followed")
+    whole = F.when(F.col("template") == F.col("part"), F.col("size")).otherwise(0)
+    pairs = followed.where("doc != first").groupBy("doc", "first").agg(F.sum(whole).alias("shared"))
+    compared = stored(compared_pairs(stored(pairs, "pairs"), documents), "compared-pairs")
+    recurring = (
+        followed.join(small_enough(compared), ["doc", "first"])
+        # The template itself is not other text.
+        .where(F.col("excess") < F.col("size") * (1 - COPIED_SHARE))
+        .groupBy("template", "needed")
+        .agg(F.count_distinct("key").alias("others"))
+        .where(F.col("others") + 1 >= F.col("needed"))
+        .select("template")
+    )
+    return followed.join(small_enough(stored(recurring, "recurring")), "template", "left_semi").select("doc", "part").distinct()
+
+
+def without_parts(text: Column, dropped: Column) -> Column:
+    """The lines of ``text`` without the parts whose hashes are in ``dropped``, as arrays; emptied lines go."""
+    kept = F.transform(
+        F.split(text, "\n"),
+        lambda line: F.filter(F.split(line, SENTENCE_END), lambda p: ~F.array_contains(dropped, F.xxhash64(numberless(p)))),
+    )
+    return F.filter(kept, lambda line: F.size(line) > 0)
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
-    """Drop lines of ``text`` that follow a recurring template; add ``n_dropped``.
+    """Drop lines and sentences of ``text`` that follow a recurring template; add ``n_dropped``, their number.
 
-    Other columns stay as they are. Null texts become empty. A document may end
-    up empty. Rows are told apart by doc_id; rows that repeat one, or have
-    none, lose the lines that any of them loses at the same place.
+    Other columns stay as they are, whatever their names; an older
+    ``n_dropped`` is replaced. Null texts become empty. A document may end up
+    empty. Rows that repeat a doc_id, or have none, count as documents.
     """
-    # Rows without a doc_id count as one document.
-    split = documents.select(F.struct("doc_id").alias("doc_id"), F.split(whole_text(), "\n").alias("lines"))
-    hashed = split.select("doc_id", F.posexplode(F.transform("lines", line_templates)).alias("place", "templates"))
-    followed = stored(hashed.select("doc_id", "place", F.explode("templates").alias("template")), "lines")
-    recurring = recurring_templates(followed, split.select("doc_id", F.posexplode("lines").alias("place", "line")))
-    dropped = (
-        followed.join(small_enough(stored(recurring, "all-recurring")), "template", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("dropped_places"))
-        .select(F.col("doc_id.doc_id").alias("dropped_id"), "dropped_places")
-    )
-    kept = F.filter(
-        F.split(whole_text(), "\n"),
-        lambda _, i: ~F.coalesce(F.array_contains("dropped_places", i), F.lit(False)),
-    )
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left").select(
-        *(F.array_join(kept, "\n").alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "n_dropped"),
-        F.coalesce(F.size("dropped_places"), F.lit(0)).alias("n_dropped"),
+    numbered, row = unique_ids(documents)
+    texts = numbered.select(F.col(row).alias("doc"), whole_text().alias("text"))
+    dropped = recurring_parts(texts).groupBy("doc").agg(F.collect_set("part").alias("parts"))
+    dropped = dropped.select(F.col("doc").alias(row), F.struct("parts").alias(f"{row}_dropped"))
+    hashes = F.col(f"{row}_dropped")["parts"]
+    lines = F.when(hashes.isNotNull(), without_parts(whole_text(), hashes))
+    parts = F.size(F.split(whole_text(), "\n|" + SENTENCE_END))
+    result = numbered.join(dropped, row, "left").withColumn(f"{row}_lines", lines)
+    lines = F.col(f"{row}_lines")
+    text = F.coalesce(F.array_join(F.transform(lines, lambda line: F.array_join(line, " ")), "\n"), whole_text())
+    return result.select(
+        *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "n_dropped"),
+        F.when(lines.isNull(), 0).otherwise(parts - F.size(F.flatten(lines))).alias("n_dropped"),
     )
 
 
 def documents_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without its recurring lines, and how many it lost."""
+    """Every document without its recurring lines and sentences, and how many it lost."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_recurring_lines(documents)

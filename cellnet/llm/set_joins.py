@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
 from cellnet.llm.components import connected_components
-from cellnet.llm.documents import read_table, small_enough, stored, with_unique_ids
+from cellnet.llm.documents import read_table, small_enough, stored, unique_ids
 
 WORDS_PER_SHINGLE = 5
 #: Two sets link if OF * |intersection| >= SHARE * |union|.
@@ -216,14 +216,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_similar(documents: DataFrame) -> DataFrame:
-    """Keep one document of each group of similar ones, and all columns.
+    """Keep one document of each group of similar ones, and all columns, whatever their names.
 
     Texts without words are similar to nothing and stay.
     """
-    numbered = with_unique_ids(documents)
-    groups = similar_groups(numbered.select("id", "text"))
-    others = stored(groups.where("id != component").select("id"), "others")
-    return numbered.join(small_enough(others), "id", "left_anti").select(*documents.columns)
+    numbered, row = unique_ids(documents)
+    groups = similar_groups(numbered.select(F.col(row).alias("id"), "text"))
+    others = stored(groups.where("id != component").select(F.col("id").alias(row)), "others")
+    return numbered.join(small_enough(others), row, "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +231,8 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A group is named by its smallest doc_id. Rows that repeat a doc_id count as documents.
     """
-    numbered = with_unique_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    numbered, row = unique_ids(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    numbered = numbered.withColumnRenamed(row, "id")
     groups = similar_groups(numbered.select("id", "text")).join(numbered.select("id", "doc_id"), "id")
     names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return groups.join(names, "component").select("doc_id", "n_shingles", "component_id")

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cellnet.llm import containment, language_id, line_templates, phrase_fingerprints, quality
+from cellnet.llm import containment, language_id, line_templates, phrase_fingerprints, quality, set_joins
 
 
 def test_items_inside_documents(spark):
@@ -97,3 +97,39 @@ def test_compared_fingerprints_equal_single_ones(documents):
         assert r.c.fingerprint == r.one == r.c.others[1].fingerprint
         assert (r.c.others[0].fingerprint, r.c.others[1].likeness) == (r.other, 1.0)
         assert r.c.others[0].likeness == phrase_fingerprints.hash_overlap(r.one, r.other)
+
+
+def own_words(name, count):
+    """Made-up words that no other name gets."""
+    digits = str.maketrans("0123456789", "abcdefghij")
+    return " ".join(f"{name}x{i}".translate(digits) for i in range(count))
+
+
+def test_fields_sentences_and_short_lines(spark):
+    letters = [a + b for a in "abcdefgh" for b in "klmnopqr"][:60]
+    passage = ". ".join(own_words(f"common{i}", 15) for i in range(4)) + "."
+    planted = [
+        lambda n: f"Posted by {n} in News today",
+        lambda n: f"This story was written by {n} for our readers and checked by {n[::-1]} before it went to print",
+        lambda n: "Accept all cookies",
+    ]
+    rows = [(k * 100 + i, f"{own_words(f'{k}a{i}', 40)}\n{line(n)}\nlast {n}") for k, line in enumerate(planted) for i, n in enumerate(letters)]
+    inside = [(1000 + i, f"{own_words(f'b{i}', 30)}. {passage} {own_words(f'c{i}', 30)}.") for i in range(5)]
+    two = [(2000 + i, f"{own_words(f'd{i}', 30)}\nonly two texts have this line") for i in range(2)]
+    table = spark.createDataFrame(rows + inside + two, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table).collect()}
+    assert {i: found[i] for i, _ in rows} == {i: "\n".join(text.split("\n")[::2]) for i, text in rows}
+    assert {i: found[i] for i, _ in inside} == {i: text.replace(passage + " ", "") for i, text in inside}
+    assert {i: found[i] for i, _ in two} == {i: text.split("\n")[0] for i, text in two}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    names = ["id", "doc", "row_id", "dropped_id", "dropped_places", "part", "a.b"]
+    rows = [(i % 3, f"{own_words(f'e{i}', 20)}\na line that is in all of the texts", *range(i, i + 7)) for i in range(4)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    cleaned = line_templates.drop_recurring_lines(table)
+    assert cleaned.columns == [*table.columns, "n_dropped"]
+    assert sorted((r[0], r[1], *r[2:9]) for r in cleaned.collect()) == sorted((r[0], r[1].split("\n")[0], *r[2:]) for r in rows)
+    kept = set_joins.drop_similar(table.union(table.limit(1)))
+    assert kept.columns == table.columns and sorted(map(tuple, kept.collect())) == sorted(rows)
+    assert line_templates.drop_recurring_lines(table.limit(0)).count() == 0
