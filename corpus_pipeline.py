@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellnet.llm import containment, line_templates, quality, sentence_pieces, set_joins
-from cellnet.llm.documents import read_table, small_enough, stored, tokenizer_file, whole_text, with_unique_ids
+from cellnet.llm.documents import read_table, small_enough, stored, tokenizer_file, whole_text, unique_ids
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -21,11 +21,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that recur in unrelated documents, and documents of which nothing is left."""
-    numbered = with_unique_ids(docs).withColumnRenamed("doc_id", "named").withColumnRenamed("id", "doc_id")
-    cleaned = line_templates.drop_recurring_lines(numbered)
-    columns = {"doc_id": F.col("named"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    cleaned = line_templates.drop_recurring_lines(docs)
+    length = F.char_length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
     return cleaned.where("n_dropped = 0 or trim(text) != ''").select(
-        *(columns.get(c, F.col(c)).alias(c) for c in docs.columns)
+        *(length if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns)
     )
 
 
@@ -36,11 +35,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    numbered = with_unique_ids(docs)
-    texts = numbered.select(F.col("id").alias("doc_id"), "text")
+    numbered, row = unique_ids(docs)
+    texts = numbered.select(F.col(row).alias("doc_id"), "text")
     pairs = containment.contained_items(texts, read_table(spark, tables_dir, "benchmark"))
-    found = stored(pairs.select(F.col("doc_id").alias("id")).distinct(), "contaminated")
-    return numbered.join(small_enough(found), "id", "left_anti").select(*docs.columns)
+    found = stored(pairs.select(F.col("doc_id").alias(row)).distinct(), "contaminated")
+    return numbered.join(small_enough(found), row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
