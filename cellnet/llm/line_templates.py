@@ -30,6 +30,8 @@ FIXED_SHARE = 0.6
 TEXT_MARKS = 128
 #: Documents that have this share of the shorter one's other text in common are copies.
 COPIED_SHARE = 2 / 3
+#: Copies differ in at most one of this many words; texts with more parts of their own are no copies.
+WORDS_PER_EDIT = 15
 #: Rows of marks that may be broadcast.
 BROADCAST_MARKS = 50_000
 
@@ -86,18 +88,33 @@ def text_marks(text: Column) -> Column:
 
 def common_share(marks: Column, others: Column) -> Column:
     """Estimated share of the shorter text's word triples that the other text has too, from their marks."""
-    union = F.slice(F.sort_array(F.array_union(marks["least"], others["least"])), 1, TEXT_MARKS)
-    both = F.array_intersect(marks["least"], others["least"])
-    similarity = F.size(F.array_intersect(union, both)) / F.size(union)
-    return similarity / (1 + similarity) * (marks["size"] + others["size"]) / F.least(marks["size"], others["size"])
+
+    def largest(m: Column) -> Column:
+        return F.when(m["size"] > TEXT_MARKS, F.element_at(m["least"], -1))
+
+    shorter = F.when(marks["size"] <= others["size"], marks["least"]).otherwise(others["least"])
+    # Up to this hash both texts' marks are complete.
+    limit = F.least(largest(marks), largest(others))
+    seen = F.when(limit.isNull(), F.size(shorter)).otherwise(F.size(F.filter(shorter, lambda h: h <= limit)))
+    return F.size(F.array_intersect(marks["least"], others["least"])) / F.greatest(seen, F.lit(1))
+
+
+def texts_of_their_own(parts: DataFrame, followed: DataFrame) -> DataFrame:
+    """Documents (doc) with more telling parts that no other document has than a copy's edits explain."""
+    telling = F.col("size") >= TELLING_TOKENS
+    shared = followed.where(telling & (F.col("part") == F.col("template"))).groupBy("doc").agg(F.count(F.lit(1)).alias("shared"))
+    counts = parts.groupBy("doc").agg(F.count_if(telling).alias("telling"), F.sum("size").alias("words"))
+    own = F.col("telling") - F.coalesce("shared", F.lit(0))
+    return counts.join(small_enough(stored(shared, "shared-parts")), "doc", "left").where(own > F.col("words") / WORDS_PER_EDIT).select("doc")
 
 
 def compared_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs`` (doc, first, shared) that may be unrelated.
+    """The ``pairs`` (doc, first, shared) with what their texts have in common.
 
     ``shared`` is the number of words in whole parts that both have; where it says
-    more than the estimate, as for a short text inside a long one, it counts. ``excess`` is by how many words they have more in
-    common than unrelated texts may; copies of doc mostly have the same ``key``.
+    more than the estimate, as for a short text inside a long one, it counts. ``excess``
+    is by how many words they have more in common than unrelated texts may;
+    copies of doc mostly have the same ``key``.
     """
     compared = stored(pairs.select("doc").union(pairs.select("first")).distinct(), "compared")
     marks = documents.join(small_enough(compared), "doc", "left_semi").select("doc", text_marks(F.col("text")).alias("marks"))
@@ -109,12 +126,8 @@ def compared_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         firsts_marks = F.broadcast(firsts_marks)
     words = F.least("marks.words", "others.words")
     share = F.greatest(F.col("shared") / words, common_share(F.col("marks"), F.col("others")))
-    return (
-        pairs.join(marks, "doc")
-        .join(firsts_marks, "first")
-        .select("doc", "first", words.alias("words"), share.alias("share"), F.get("marks.least", F.lit(0)).alias("key"))
-        .where("share < 1")
-        .select("doc", "first", "key", ((F.col("share") - COPIED_SHARE) * F.col("words")).alias("excess"))
+    return pairs.join(marks, "doc").join(firsts_marks, "first").select(
+        "doc", "first", F.get("marks.least", F.lit(0)).alias("key"), ((share - COPIED_SHARE) * words).alias("excess")
     )
 
 
@@ -138,7 +151,15 @@ def recurring_parts(documents: DataFrame) -> DataFrame:
     followed = stored(followed.join(small_enough(shared), "template"), "followed")
     whole = F.when(F.col("template") == F.col("part"), F.col("size")).otherwise(0)
     pairs = followed.where("doc != first").groupBy("doc", "first").agg(F.sum(whole).alias("shared"))
-    compared = stored(compared_pairs(stored(pairs, "pairs"), documents), "compared-pairs")
+    own = stored(texts_of_their_own(parts, followed), "own-texts")
+    own = small_enough(own.select("doc", F.lit(True).alias("own")))
+    pairs = pairs.join(own, "doc", "left").join(own.select(F.col("doc").alias("first"), F.col("own").alias("first_own")), "first", "left")
+    pairs = stored(pairs.withColumn("own", F.coalesce("own", "first_own", F.lit(False))).drop("first_own"), "pairs")
+    # Texts of their own are copies of none, so they need no comparison.
+    compared = compared_pairs(pairs.where("not own").drop("own"), documents).unionByName(
+        pairs.where("own").select("doc", "first", F.xxhash64("doc").alias("key"), F.lit(float("-inf")).alias("excess"))
+    )
+    compared = stored(compared, "compared-pairs")
     recurring = (
         followed.join(small_enough(compared), ["doc", "first"])
         # The template itself is not other text.
@@ -152,12 +173,19 @@ def recurring_parts(documents: DataFrame) -> DataFrame:
 
 
 def without_parts(text: Column, dropped: Column) -> Column:
-    """The lines of ``text`` without the parts whose hashes are in ``dropped``, as arrays; emptied lines go."""
-    kept = F.transform(
-        F.split(text, "\n"),
-        lambda line: F.filter(F.split(line, SENTENCE_END), lambda p: ~F.array_contains(dropped, F.xxhash64(numberless(p)))),
-    )
-    return F.filter(kept, lambda line: F.size(line) > 0)
+    """``text`` without the parts whose hashes are in ``dropped``, and how many went; emptied lines go."""
+    lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, SENTENCE_END))
+
+    def rest(lines: Column) -> Column:
+        kept = F.transform(lines, lambda ps: F.filter(ps, lambda p: ~F.array_contains(dropped, F.xxhash64(numberless(p)))))
+        return F.struct(F.size(F.flatten(lines)).alias("parts"), F.filter(kept, lambda ps: F.size(ps) > 0).alias("kept"))
+
+    def joined(found: Column) -> Column:
+        text = F.array_join(F.transform(found["kept"], lambda ps: F.array_join(ps, " ")), "\n")
+        return F.struct(text.alias("text"), (found["parts"] - F.size(F.flatten(found["kept"]))).alias("n_dropped"))
+
+    # As variables of outer functions, the lines and what is left of them are computed once.
+    return F.element_at(F.transform(F.transform(F.array(lines), rest), joined), 1)
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -170,16 +198,14 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     numbered, row = unique_ids(documents)
     texts = numbered.select(F.col(row).alias("doc"), whole_text().alias("text"))
     dropped = recurring_parts(texts).groupBy("doc").agg(F.collect_set("part").alias("parts"))
-    dropped = dropped.select(F.col("doc").alias(row), F.struct("parts").alias(f"{row}_dropped"))
-    hashes = F.col(f"{row}_dropped")["parts"]
-    lines = F.when(hashes.isNotNull(), without_parts(whole_text(), hashes))
-    parts = F.size(F.split(whole_text(), "\n|" + SENTENCE_END))
-    result = numbered.join(dropped, row, "left").withColumn(f"{row}_lines", lines)
-    lines = F.col(f"{row}_lines")
-    text = F.coalesce(F.array_join(F.transform(lines, lambda line: F.array_join(line, " ")), "\n"), whole_text())
+    dropped = stored(dropped.select(F.col("doc").alias(row), F.col("parts").alias(f"{row}_parts")), "dropped")
+    hashes = F.col(f"{row}_parts")
+    same = F.struct(whole_text().alias("text"), F.lit(0).alias("n_dropped"))
+    cleaned = F.when(hashes.isNotNull(), without_parts(whole_text(), hashes)).otherwise(same)
+    result = numbered.join(dropped, row, "left").withColumn(f"{row}_cleaned", cleaned)
     return result.select(
-        *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "n_dropped"),
-        F.when(lines.isNull(), 0).otherwise(parts - F.size(F.flatten(lines))).alias("n_dropped"),
+        *(F.col(f"{row}_cleaned.text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "n_dropped"),
+        F.col(f"{row}_cleaned.n_dropped"),
     )
 
 
