@@ -20,6 +20,7 @@ from cellnet.llm.documents import read_table, small_enough, stored, unique_ids,
 
 #: What ends a sentence inside a line.
 SENTENCE_END = r"(?<=[.!?]) "
+LEADING_TOKENS = 2
 #: Parts of fewer tokens, and templates with fields, recur by chance and need more documents.
 TELLING_TOKENS = 6
 #: Unrelated documents that make a template, for telling parts and for others.
@@ -30,8 +31,9 @@ FIXED_SHARE = 0.6
 TEXT_MARKS = 128
 #: Documents that have this share of the shorter one's other text in common are copies.
 COPIED_SHARE = 2 / 3
-#: Copies differ in at most one of this many words; texts with more parts of their own are no copies.
-WORDS_PER_EDIT = 15
+#: Texts with more parts of their own than one in this many words are no copies. Near copies, with 0.8
+#: of their five-word shingles in common, differ in one word of about 45.
+WORDS_PER_EDIT = 30
 #: Rows of marks that may be broadcast.
 BROADCAST_MARKS = 50_000
 
@@ -45,12 +47,13 @@ def text_parts(documents: DataFrame) -> DataFrame:
     """(doc, part, leaf, size, words) of every part that isn't blank; ``part`` and ``leaf`` are hashes."""
     split = F.array_distinct(F.split(numberless(F.col("text")), "\n|" + SENTENCE_END))
     parts = documents.select("doc", F.explode(split).alias("words"))
-    tokens = F.split("words", " ")
+    size = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    leading, last = F.substring_index("words", " ", LEADING_TOKENS), F.substring_index("words", " ", -1)
     return parts.where(F.trim("words") != "").select(
         "doc",
         F.xxhash64("words").alias("part"),
-        F.xxhash64(F.size(tokens), F.get(tokens, F.lit(0)), F.get(tokens, F.lit(1)), F.element_at(tokens, -1)).alias("leaf"),
-        F.size(tokens).alias("size"),
+        F.xxhash64(size, leading, last).alias("leaf"),
+        size.alias("size"),
         "words",
     )
 
