@@ -134,3 +134,19 @@ def test_training_jobs_run_without_arrow(spark, sf001, sf0001):
     assert [r.epoch for r in history] == [1, 2, 3, 4, 5]
     assert resumed.same_model
     assert len(too_few) == 5  # fewer images than a batch: nothing to learn from
+
+
+def test_a_step_runs_only_the_partitions_of_its_own_images(spark):
+    layers, pools, x, y = _small_problem(images=6)
+    rows = [(i, int(y[i]), x[i].ravel().tolist(), i // 2) for i in range(6)]
+    images = spark.createDataFrame(rows, "image_index long, label int, pixels array<double>, batch long")
+    steps = training.Steps(images, 3, 2 * training.IMAGES_PER_TASK)
+    assert steps.images.rdd.getNumPartitions() == 3 * steps.tasks and steps.tasks == 2
+    for step in range(3):
+        own = spark.sparkContext.runJob(steps.images.rdd, lambda part: [r.image_index for r in part], steps.partitions(step))
+        assert sorted(own) == [2 * step, 2 * step + 1]
+        gradient, loss, seen = training.mean_gradients(steps.images, [layers], pools, steps.partitions(step))
+        z, tape = bn.forward(x[own], layers, pools, keep=True)
+        local_loss, errors = bn.softmax_cross_entropy(z, y[own])
+        np.testing.assert_allclose(gradient[0], training.flat(bn.backward(tape, errors), layers) / 2, atol=1e-12)
+        assert seen[0] == 2 and loss[0] == pytest.approx(local_loss.mean())
