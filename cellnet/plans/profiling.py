@@ -1,19 +1,19 @@
 """Profiles of a scoring pass: cells per layer and activation statistics.
 
 Used to size partitions (how many rows each layer holds), to spot images
-that vanish on the way, and to judge which filters matter. Stage outputs
-are persisted while the profile runs, so the pass is computed once and
-not once per stage; persisted blocks spill to disk and are recomputed
-from lineage if an executor is lost.
+that vanish on the way, and to judge which filters matter. One pass serves
+all layers: every task sums up each layer's output for its images, and only
+these sums are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellnet.plans.scoring import forward_stages, load_scoring_inputs
+from cellnet.plans.scoring import Stage, forward_stages, load_scoring_inputs
 
 
 def _stages(spark: SparkSession, tables_dir: str, model_id: int = 1):
@@ -21,27 +21,40 @@ def _stages(spark: SparkSession, tables_dir: str, model_id: int = 1):
     return forward_stages(inputs.cells, inputs.model)
 
 
+def channel_sums(stages: list[Stage]) -> DataFrame:
+    """Summed up per block of images: step, channel (null for the whole layer),
+    cells, images, max_value, total."""
+    maps = stages[-1].output.maps
+    steps = maps.steps
+
+    def sums(ids: np.ndarray, values: np.ndarray, stored: np.ndarray):
+        rows = []
+        for number, step in enumerate([None, *steps]):
+            if step:
+                values, stored = step(values, stored)
+            rows.append((number, None, int(stored.sum()), int(stored.reshape(len(ids), -1).any(axis=1).sum()), None, None))
+            if stored.ndim == 4:
+                inside = (1, 2)
+                largest = np.where(stored, values, -np.inf).max(axis=(0, *inside))
+                cells, images = stored.sum(axis=(0, *inside)), stored.any(axis=inside).sum(axis=0)
+                total = np.where(stored, values, 0.0).sum(axis=(0, *inside))
+                rows += [(number, c, *row) for c, row in enumerate(zip(cells, images, largest, total)) if row[0]]
+        block = pd.DataFrame(rows, columns=["step", "channel", "cells", "images", "max_value", "total"])
+        yield block.astype({"channel": "Int32", "max_value": "float64", "total": "float64"})
+
+    return maps.each(sums, "step int, channel int, cells long, images long, max_value double, total double")
+
+
 def layer_sparsity_profile(spark: SparkSession, tables_dir: str, model_id: int = 1) -> DataFrame:
     """step, layer, cells (stored rows after the stage) and images (with at
-    least one row), from the input cells to the logits.
-
-    Each stage is persisted while it is counted, so the pass runs once;
-    the eight counts (a bounded result) are gathered and the persisted
-    stages released before returning.
-    """
-    persisted = []
-    rows = []
-    try:
-        for stage in _stages(spark, tables_dir, model_id):
-            frame = stage.output.frame.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(frame)
-            counted = frame.agg(F.count(F.lit(1)).alias("cells"), F.count_distinct("image_index").alias("images"))
-            r = counted.collect()[0]
-            rows.append((stage.step, stage.layer, int(r.cells), int(r.images)))
-    finally:
-        for frame in persisted:
-            frame.unpersist()
-    return spark.createDataFrame(rows, "step int, layer string, cells long, images long")
+    least one row), from the input cells to the logits."""
+    stages = _stages(spark, tables_dir, model_id)
+    names = spark.createDataFrame([(s.step, s.layer) for s in stages], "step int, layer string")
+    counted = channel_sums(stages).where("channel IS NULL").groupBy("step").agg(F.sum("cells").alias("cells"), F.sum("images").alias("images"))
+    zero = F.lit(0).cast("long")
+    return names.join(F.broadcast(counted), "step", "left").select(
+        "step", "layer", F.coalesce("cells", zero).alias("cells"), F.coalesce("images", zero).alias("images")
+    )
 
 
 def _conv_outputs(spark: SparkSession, tables_dir: str, layers: tuple[str, ...]) -> DataFrame:
@@ -57,12 +70,14 @@ def _conv_outputs(spark: SparkSession, tables_dir: str, layers: tuple[str, ...])
 
 def channel_activation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per convolution layer and channel: cells, images, max_value, mean_value."""
-    acts = _conv_outputs(spark, tables_dir, ("conv2d", "conv2d_1"))
-    return acts.groupBy("layer", "channel").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count_distinct("image_index").alias("images"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
+    stages = _stages(spark, tables_dir)
+    names = [(s.step, s.layer) for s in stages if s.layer in ("conv2d", "conv2d_1")]
+    sums = channel_sums(stages).where("channel IS NOT NULL")
+    return sums.join(F.broadcast(spark.createDataFrame(names, "step int, layer string")), "step").groupBy("layer", "channel").agg(
+        F.sum("cells").alias("cells"),
+        F.sum("images").alias("images"),
+        F.max("max_value").alias("max_value"),
+        (F.sum("total") / F.sum("cells")).alias("mean_value"),
     )
 
 
