@@ -45,3 +45,18 @@ def test_layered_rescoring_counts_cells_as_a_fresh_pass(spark, sf0001):
     assert [(r.layer, r.cells) for r in rows if r.run == 1] == [(r.layer, r.cells) for r in fresh]
     second = [r.computed for r in rows if r.run == 2]
     assert second == sorted(second) and any(second)
+
+
+def test_stored_layers_make_no_row_per_cell_and_tap(spark, sf0001, tmp_path, monkeypatch):
+    inputs = load_scoring_inputs(spark, sf0001)
+    plans, write = {}, layer_store.sinks.write_table
+
+    def recorded(rows, path):
+        plans[path] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path)
+
+    monkeypatch.setattr(layer_store.sinks, "write_table", recorded)
+    layer_store.LayerStore(inputs.cells, inputs.image_ids, str(tmp_path)).run(inputs.model)
+    layers = [plan for path, plan in plans.items() if path.startswith(str(tmp_path)) and "probabilities" not in path]
+    assert len(layers) == 7
+    assert not any(word in plan for plan in layers for word in ("Generate", "Exchange"))
