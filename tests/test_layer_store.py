@@ -60,3 +60,15 @@ def test_stored_layers_make_no_row_per_cell_and_tap(spark, sf0001, tmp_path, mon
     layers = [plan for path, plan in plans.items() if path.startswith(str(tmp_path)) and "probabilities" not in path]
     assert len(layers) == 7
     assert not any(word in plan for plan in layers for word in ("Generate", "Exchange"))
+
+
+def test_layers_read_back_keep_their_background(spark, sf0001, tmp_path):
+    inputs = load_scoring_inputs(spark, sf0001)
+    store = layer_store.LayerStore(inputs.cells, inputs.image_ids, str(tmp_path))
+    store.run(inputs.model, L.DENSE)
+    for layer, reused in (("conv2d_1", 2), ("dense", 5)):
+        moved = F.when(F.col("layer_name") == layer, F.col("weight") + 0.1).otherwise(F.col("weight"))
+        changed = Model(inputs.model.architecture, inputs.model.parameters.withColumn("weight", moved))
+        rows, report = store.run(changed, L.DENSE)
+        assert [computed for _, _, computed, _ in report] == [False] * reused + [True] * (7 - reused)
+        assert_same_rows(rows, scoring.score(inputs, changed, L.DENSE).toPandas())
