@@ -18,7 +18,7 @@ from cellnet.plans.scoring import Stage, forward_stages, load_scoring_inputs
 
 def _stages(spark: SparkSession, tables_dir: str, model_id: int = 1):
     inputs = load_scoring_inputs(spark, tables_dir, model_id)
-    return forward_stages(inputs.cells, inputs.model)
+    return forward_stages(inputs.first_layer(), inputs.model)
 
 
 def channel_sums(stages: list[Stage]) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cellnet.operators.cells import clean_cells, gathered_cells
+from cellnet.operators.image_maps import scattered
 from cellnet.operators import layers as L
 from cellnet.plans.scoring import forward_stages, load_scoring_inputs
 
@@ -26,3 +28,17 @@ def test_scoring_makes_no_row_per_cell_and_tap(spark, sf0001):
     inputs = load_scoring_inputs(spark, sf0001)
     logits = forward_stages(inputs.cells, inputs.model)[-1].output.frame
     assert "Generate" not in logits._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_move_once_gathered_by_image(spark):
+    rows = [(1, 0, 3, 0, 0.5)] * 3 + [(1, 0, 3, 0, 0.25), (1, 27, 27, 0, 1.0), (2, 5, 5, 0, 0.0), (3, 28, 0, 0, 0.5)]
+    raw = spark.createDataFrame(rows, "image_index long, dim1 int, dim2 int, channel int, value float")
+    images = gathered_cells(raw, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert images._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+    block = images.toPandas()
+    values, stored = scattered(block, (28, 28, 1))
+    assert block["image_index"].tolist() == [1]
+    assert values[0, 0, 3, 0] == 0.75 and values[0, 27, 27, 0] == 1.0 and values.sum() == 1.75
+    assert stored.sum() == 2
+    cells = {tuple(row) for row in clean_cells(raw, 3).collect()}
+    assert cells == {(1, 0, 3, 0, 0.75), (1, 27, 27, 0, 1.0)}

@@ -1,5 +1,5 @@
-"""Physical plans: the scoring pass shuffles the cells twice and never
-calls Python; filters reach the Parquet scan."""
+"""Physical plans: the scoring pass shuffles the cells once, gathered by image,
+and calls Python once, for the layers; filters reach the Parquet scan."""
 
 from cellnet.plans import scoring
 
@@ -17,12 +17,12 @@ def test_forward_pass_has_two_cell_exchanges_and_no_python(spark, sf0001):
     image_exchanges = [
         line for line in plan.split("\n") if "Exchange hashpartitioning(" in line and "image_index#" in line
     ]
-    # One exchange de-duplicates raw rows (keyed by the whole row), one
-    # partitions the distinct rows by image; every layer after that runs
-    # in place.
+    # One exchange moves the cells, gathered by image; every layer after that
+    # runs in place. The other brings each image's logits together.
     assert len(image_exchanges) == 2, image_exchanges
     assert "SortMergeJoin" not in plan
-    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+    assert plan.count("MapInPandas") == 1
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in plan
 
 
