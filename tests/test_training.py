@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellnet.operators import batch_network as bn
 from cellnet.plans import training
 from cellnet.plans.model import SMALL
+from cellnet.plans.vector_scoring import image_block
 
 
 def _small_problem(seed=3, images=4):
@@ -150,3 +151,12 @@ def test_a_step_runs_only_the_partitions_of_its_own_images(spark):
         local_loss, errors = bn.softmax_cross_entropy(z, y[own])
         np.testing.assert_allclose(gradient[0], training.flat(bn.backward(tape, errors), layers) / 2, atol=1e-12)
         assert seen[0] == 2 and loss[0] == pytest.approx(local_loss.mean())
+
+
+def test_steps_hand_over_the_pixels_of_an_image_as_one_value(spark):
+    _, _, x, y = _small_problem(images=3)
+    rows = [(i, int(y[i]), x[i].ravel().tolist(), 0) for i in range(3)]
+    images = spark.createDataFrame(rows, "image_index long, label int, pixels array<double>, batch long")
+    packed = training.Steps(images, 1, 3).images
+    assert dict(packed.dtypes) == {"image_index": "bigint", "label": "int", "pixels": "binary", "batch": "bigint"}
+    np.testing.assert_array_equal(image_block(packed.toPandas().sort_values("image_index")), x)
